@@ -56,3 +56,17 @@ def stream_table(
             folder.rstrip("/")
         )
     return reader.parquet(path)
+
+
+def read_current_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post id: its latest capture (highest ``seen_utc``)."""
+    from threadloom.operators.dedup import latest_posts
+
+    return latest_posts(read_posts(spark, folder))
+
+
+def read_unique_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per comment id (repeated ids are exact copies)."""
+    from threadloom.operators.dedup import unique_comments
+
+    return unique_comments(read_comments(spark, folder))
