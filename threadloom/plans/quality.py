@@ -2,20 +2,18 @@
 
 Each check is one aggregation or one join keyed by id; rows that fail a check are
 written to a quarantine folder below the checkpoint root as well as returned. The post
-state table is a versioned parquet snapshot: a merge combines the current snapshot
-with a batch in one aggregation on id (newest capture wins) and writes the next
-version, so a merge that fails midway leaves the previous version intact and a merge
-repeated with the same batch yields the same rows.
+state table is merged in place by id (newest capture wins); see
+``sources.versioned`` for how a merge stays safe under failures and reruns.
 """
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.operators.dedup import comment_copies, latest_by_key
+from threadloom.operators.dedup import comment_copies
 from threadloom.session import run_folder
+from threadloom.sources.versioned import merge_latest
 from threadloom.sources.tables import (
     read_comments,
     read_communities,
@@ -42,46 +40,9 @@ def community_check(posts: DataFrame, communities: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """State after merging ``batch``: per id the capture with the highest seen_utc.
-
-    An equal seen_utc keeps the stored row (copies are identical anyway), so merging
-    the same batch twice changes nothing.
-    """
-    tagged = state.select(*STATE_COLUMNS, F.lit(1).alias("_stored")).unionByName(
-        batch.select(*STATE_COLUMNS, F.lit(0).alias("_stored"))
-    )
-    return latest_by_key(tagged, ["id"], ["seen_utc", "_stored"]).select(*STATE_COLUMNS)
-
-
-def read_state(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """The newest version of the state table at ``path`` and its number (-1 when none).
-
-    Versions are partitions ``version=N`` of one parquet dataset; the filter on the
-    newest number prunes every other partition at planning time.
-    """
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None, -1
-    newest = stored.agg(F.max("version")).first()[0]
-    return stored.where(F.col("version") == F.lit(newest)).drop("version"), newest
-
-
 def upsert_posts(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the state table at ``path`` and return the new version.
-
-    The new version is appended as its own partition; Spark's commit protocol makes it
-    visible only once every task has finished, so readers never see half a merge.
-    """
-    current, newest = read_state(spark, path)
-    if current is None:
-        merged = latest_by_key(batch.select(*STATE_COLUMNS), ["id"], ["seen_utc"])
-    else:
-        merged = merge_state(current, batch)
-    version = newest + 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == F.lit(version)).select(*STATE_COLUMNS)
+    """Merge post captures into the state table at ``path``; newest seen_utc wins."""
+    return merge_latest(spark, path, batch.select(*STATE_COLUMNS), ["id"], ["seen_utc"])
 
 
 def dedup_comments_job(spark: SparkSession, folder: str) -> DataFrame:
