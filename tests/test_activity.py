@@ -16,6 +16,7 @@ EXACT = [
     (activity.facet_counts_job, activity.FACET_COUNTS_SQL),
     (activity.keyword_facets_job, activity.KEYWORD_FACETS_SQL),
     (activity.hot_rank_movement_job, activity.HOT_RANK_MOVEMENT_SQL),
+    (activity.late_comments_job, activity.LATE_COMMENTS_SQL),
     (quality.dedup_comments_job, quality.DEDUP_COMMENTS_SQL),
     (quality.orphan_comments_job, quality.ORPHAN_COMMENTS_SQL),
     (quality.unknown_community_posts_job, quality.UNKNOWN_COMMUNITY_POSTS_SQL),

@@ -275,6 +275,21 @@ def hot_rank_movement(captures: DataFrame) -> DataFrame:
     )
 
 
+def late_comments(posts: DataFrame, comments: DataFrame, horizon_s: int = 3600) -> DataFrame:
+    """Comments written more than ``horizon_s`` after their post, or before it."""
+    lag = F.col("created_utc") - epoch_seconds(F.col("post_utc"))
+    return (
+        comments_in_communities(comments, posts)
+        .where(F.col("created_utc").isNotNull())
+        .withColumn("lag", lag)
+        .where((F.col("lag") > F.lit(horizon_s)) | (F.col("lag") < F.lit(0)))
+        .select(
+            F.col("id").alias("comment_id"), F.col("link_id").alias("post_id"), "lag",
+            (F.col("lag") < F.lit(0)).alias("early"),
+        )
+    )
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_current_posts(spark, folder), read_unique_comments(spark, folder)
 
@@ -319,6 +334,10 @@ def approx_score_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_score_quantiles(*_tables(spark, folder))
 
 
+def late_comments_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_comments(*_tables(spark, folder))
+
+
 def hot_rank_movement_job(spark: SparkSession, folder: str) -> DataFrame:
     return hot_rank_movement(read_posts(spark, folder))
 
@@ -411,6 +430,14 @@ SELECT id, arg_min(hot_rank, seen_utc) AS first_rank, arg_max(hot_rank, seen_utc
 FROM posts WHERE hot_rank IS NOT NULL GROUP BY id
 """
 
+LATE_COMMENTS_SQL = f"""
+SELECT id AS comment_id, link_id AS post_id, created_utc - CAST(trunc(post_utc) AS BIGINT) AS lag,
+       created_utc - CAST(trunc(post_utc) AS BIGINT) < 0 AS early
+FROM ({_JOINED})
+WHERE created_utc IS NOT NULL
+  AND (created_utc - CAST(trunc(post_utc) AS BIGINT) > 3600 OR created_utc - CAST(trunc(post_utc) AS BIGINT) < 0)
+"""
+
 # Exact forms of the approximate jobs, for checking their error bounds.
 EXACT_DISTINCT_COMMENTERS_SQL = f"""
 SELECT community, count(DISTINCT author) AS authors, count(*) AS n_comments FROM ({_JOINED}) GROUP BY community
