@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from threadloom.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -27,10 +29,8 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "positi
     are checkpointed to the shared checkpoint folder so that both the count pass and
     the numbering pass see the same rows even when an executor is lost.
     """
-    numbered = (
-        df.orderBy(*[_key(c) for c in order])
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    numbered = materialize(
+        df.orderBy(*[_key(c) for c in order]).withColumn("_mid", F.monotonically_increasing_id())
     )
     part = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))

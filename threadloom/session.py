@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs rely on. Adaptive execution re-plans joins from
 # measured sizes (broadcasting a side only when it is measured small), splits the
@@ -48,3 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/threadloom/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    The rows are persisted while the checkpoint is written, so the checkpoint reads
+    them back instead of computing them a second time; the returned DataFrame reads
+    the checkpoint files, which survive the loss of the executors that made them.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
