@@ -36,7 +36,8 @@ from threadloom.operators.ordinal import first_k_within
 from threadloom.operators.records import archive_comment_row, prefixed
 from threadloom.schemas import ARCHIVE_ROW_COLUMNS
 from threadloom.session import run_folder
-from threadloom.sources.tables import read_current_posts, read_unique_comments
+from threadloom.operators.dedup import unique_comments
+from threadloom.sources.tables import read_comments, read_current_posts, read_unique_comments
 from threadloom.sources.text import append_lines, read_lines
 from threadloom.sources.topics import as_messages, publish, read_published
 
@@ -100,13 +101,29 @@ def first_comments_per_post(
     )
 
 
+# Largest number of kept post ids broadcast to the comment scan; the number kept is
+# bounded by communities * post_limit before any data is read.
+BROADCAST_POST_IDS_MAX = 2_000_000
+
+
 def archive_rows(
     posts: DataFrame, comments: DataFrame, rules: BackfillRules = BackfillRules()
 ) -> DataFrame:
-    """The 11-column archive rows from current posts and unique comments."""
-    kept_posts = first_posts_per_community(posts, rules).drop("slot", "community")
+    """The 11-column archive rows from current posts and comments (copies allowed).
+
+    Copies of a comment id are identical, so the comment filters and the semi-join to
+    the kept posts run before the copies collapse: the filters reach the parquet scan
+    and only comments of kept posts are shuffled.
+    """
+    kept_posts = first_posts_per_community(posts, rules).select(
+        "id", "forum", "author", "title", "num_comments", "created_utc"
+    )
     post_ids = kept_posts.select(F.col("id").alias("link_id"))
-    candidate = comments.join(post_ids, "link_id", "left_semi")
+    if len(rules.communities) * rules.post_limit <= BROADCAST_POST_IDS_MAX:
+        post_ids = F.broadcast(post_ids)
+    candidate = unique_comments(
+        comments.where(comment_predicate(rules)).join(post_ids, "link_id", "left_semi")
+    )
     kept_comments = first_comments_per_post(candidate, rules).drop("slot")
     joined = kept_comments.join(
         prefixed(kept_posts), F.col("link_id") == F.col("p_id"), "inner"
@@ -156,7 +173,7 @@ def run_backfill(
 def backfill_job(spark: SparkSession, folder: str, out: str | None = None) -> BackfillOutput:
     """Run the default backfill over the posts and comments tables in ``folder``."""
     out = out or run_folder(spark, "archive-backfill")
-    return run_backfill(spark, read_current_posts(spark, folder), read_unique_comments(spark, folder), out)
+    return run_backfill(spark, read_current_posts(spark, folder), read_comments(spark, folder), out)
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +204,7 @@ def appended_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows encoded as JSON arrays: comment_id, value."""
-    rows = archive_rows(read_current_posts(spark, folder), read_unique_comments(spark, folder))
+    rows = archive_rows(read_current_posts(spark, folder), read_comments(spark, folder))
     return rows.select("comment_id", encode_array(*ARCHIVE_ROW_COLUMNS).alias("value"))
 
 
@@ -200,7 +217,9 @@ def first_posts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_comments_job(spark: SparkSession, folder: str) -> DataFrame:
     """link_id, id, slot of the first 100 qualifying comments of every thread."""
-    return first_comments_per_post(read_unique_comments(spark, folder)).select(
+    rules = BackfillRules()
+    comments = unique_comments(read_comments(spark, folder).where(comment_predicate(rules)))
+    return first_comments_per_post(comments, rules).select(
         "link_id", "id", "slot"
     )
 

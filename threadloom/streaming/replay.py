@@ -20,7 +20,7 @@ from threadloom.operators.dedup import latest_posts
 from threadloom.plans.backfill import BackfillRules, archive_line, archive_messages, archive_rows
 from threadloom.schemas import TABLES
 from threadloom.session import run_folder
-from threadloom.sources.tables import read_unique_comments, stream_table
+from threadloom.sources.tables import read_comments, stream_table
 from threadloom.sources.topics import MESSAGE_COLUMNS
 from threadloom.streaming.runner import drain
 
@@ -77,7 +77,7 @@ def follow_backfill(
 
     Returns the newest snapshot of the backfill rows.
     """
-    comments = read_unique_comments(spark, folder)
+    comments = read_comments(spark, folder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/landed/batch={batch_id}")
