@@ -17,6 +17,7 @@ EXACT = [
     (activity.keyword_facets_job, activity.KEYWORD_FACETS_SQL),
     (activity.hot_rank_movement_job, activity.HOT_RANK_MOVEMENT_SQL),
     (activity.late_comments_job, activity.LATE_COMMENTS_SQL),
+    (activity.thread_depth_histogram_job, activity.THREAD_DEPTH_HISTOGRAM_SQL),
     (quality.dedup_comments_job, quality.DEDUP_COMMENTS_SQL),
     (quality.orphan_comments_job, quality.ORPHAN_COMMENTS_SQL),
     (quality.unknown_community_posts_job, quality.UNKNOWN_COMMUNITY_POSTS_SQL),

@@ -18,6 +18,7 @@ from threadloom.functions.text import mentions_any
 from threadloom.functions.time import epoch_seconds, utc_day
 from threadloom.operators.filters import BOT_NAME
 from threadloom.operators.ordinal import first_k_within
+from threadloom.operators.trees import comment_depth, walk_sql
 from threadloom.sources.tables import read_current_posts, read_posts, read_unique_comments
 
 DELETED = "[deleted]"
@@ -290,6 +291,20 @@ def late_comments(posts: DataFrame, comments: DataFrame, horizon_s: int = 3600)
     )
 
 
+def thread_depth_histogram(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per (community, depth): reachable comments at that depth and threads reaching it.
+
+    Sizes tree work before it runs: deep, wide levels are where walks and transcripts
+    spend their rounds.
+    """
+    walked = comment_depth(comments.where(F.col("kind") == "comment"))
+    return (
+        walked.join(post_communities(posts).select("link_id", "community"), "link_id", "inner")
+        .groupBy("community", "depth")
+        .agg(F.count(F.lit(1)).alias("n_comments"), F.count_distinct("link_id").alias("n_threads"))
+    )
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_current_posts(spark, folder), read_unique_comments(spark, folder)
 
@@ -334,6 +349,10 @@ def approx_score_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_score_quantiles(*_tables(spark, folder))
 
 
+def thread_depth_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
+    return thread_depth_histogram(*_tables(spark, folder))
+
+
 def late_comments_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_comments(*_tables(spark, folder))
 
@@ -438,6 +457,11 @@ WHERE created_utc IS NOT NULL
   AND (created_utc - CAST(trunc(post_utc) AS BIGINT) > 3600 OR created_utc - CAST(trunc(post_utc) AS BIGINT) < 0)
 """
 
+THREAD_DEPTH_HISTOGRAM_SQL = walk_sql() + f"""
+SELECT lower(p.forum) AS community, t.depth, count(*) AS n_comments, count(DISTINCT t.link_id) AS n_threads
+FROM t JOIN ({_POSTS}) p ON t.link_id = p.id GROUP BY ALL
+"""
+
 # Exact forms of the approximate jobs, for checking their error bounds.
 EXACT_DISTINCT_COMMENTERS_SQL = f"""
 SELECT community, count(DISTINCT author) AS authors, count(*) AS n_comments FROM ({_JOINED}) GROUP BY community
