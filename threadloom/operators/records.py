@@ -49,8 +49,8 @@ def flatten_names(posts: DataFrame) -> DataFrame:
 def live_comment_row(joined: DataFrame) -> DataFrame:
     """Eight-column live row from a post-comment pair (post columns prefixed ``p_``).
 
-    The post's creation time fills the slot the source labels score; it is named for
-    what it holds.
+    The fourth slot carries the post's creation time, which older readers of the live
+    feed call score; here it is named for what it holds.
     """
     return joined.select(
         F.col("p_forum").alias("forum"),
