@@ -28,17 +28,31 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def json_shape(text: Column) -> Column:
-    """'array', 'object' or 'corrupt' for a JSON text (NULL and bare scalars are corrupt)."""
-    parsed = F.try_parse_json(text)
+def parsed_json(text: Column) -> Column:
+    """The text parsed once into a VARIANT; NULL when it is not valid JSON."""
+    return F.try_parse_json(text)
+
+
+def json_shape(text: Column, parsed: Column | None = None) -> Column:
+    """'array', 'object' or 'corrupt' for a JSON text (NULL and bare scalars are corrupt).
+
+    Valid JSON is an array or an object exactly when its first non-blank character is
+    '[' or '{', so the shape needs one parse (``parsed`` when already computed).
+    """
+    parsed = parsed_json(text) if parsed is None else parsed
     return (
         F.when(parsed.isNull(), F.lit("corrupt"))
-        .when(F.json_array_length(text).isNotNull(), F.lit("array"))
-        .when(F.json_object_keys(text).isNotNull(), F.lit("object"))
+        .when(text.rlike(r"^[ \t\n\r]*\["), F.lit("array"))
+        .when(text.rlike(r"^[ \t\n\r]*\{"), F.lit("object"))
         .otherwise(F.lit("corrupt"))
     )
 
 
+def variant_text(parsed: Column, path: str) -> Column:
+    """The value at ``path`` as text: strings unquoted, numbers and nested values as JSON."""
+    return F.try_variant_get(parsed, path, "string")
+
+
 def array_elements(text: Column) -> Column:
     """Elements of a JSON array as text: strings unquoted, other values as JSON text."""
     return F.from_json(text, "array<string>")
