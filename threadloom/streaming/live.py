@@ -10,8 +10,9 @@ never lands twice.
 State is kept small on purpose: post de-duplication keys on the post id only for the
 two followed communities, stream-to-stream joins and windowed counts carry
 watermarks so their state is evicted, and running totals keep one row per community.
-The comment table on the static side of stream-to-table joins is read with its
-filters pushed into the scan (kind, top level) and only the columns used.
+The comment side of stream-to-table joins is prepared once per run: filtered in the
+scan (kind, top level), projected to the columns used, de-duplicated and written to
+the run folder, so micro-batches never re-shuffle the comment table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.text import comment_line, escape_line
 from threadloom.functions.time import epoch_seconds
-from threadloom.operators.filters import LIVE_COMMUNITIES, community_is, top_level_comments
+from threadloom.operators.filters import LIVE_COMMUNITIES, community_is
 from threadloom.operators.records import live_comment_row, prefixed
 from threadloom.session import run_folder
-from threadloom.sources.tables import read_unique_comments, stream_table
+from threadloom.operators.dedup import unique_comments
+from threadloom.sources.tables import read_comments, stream_table
 from threadloom.sources.versioned import merge_latest
 from threadloom.streaming.runner import drain, rows_dropped_late
 
@@ -53,9 +55,30 @@ def followed_posts(posts: DataFrame, communities: list[str] = LIVE_COMMUNITIES)
     return posts.where(community_is(F.col("forum"), communities)).dropDuplicates(["id"])
 
 
-def live_rows(posts: DataFrame, comments: DataFrame) -> DataFrame:
+def comment_snapshot(spark: SparkSession, folder: str, run: str, keep, columns: list[str]) -> DataFrame:
+    """The comments a stream joins against, prepared once per run.
+
+    Copies of a comment id are identical, so the row filter runs before they collapse
+    and reaches the scan; the filtered, projected, de-duplicated rows are written to
+    the run folder, and every micro-batch joins against that snapshot instead of
+    re-reading and re-shuffling the whole comment table.
+    """
+    path = f"{run}/comments"
+    unique_comments(read_comments(spark, folder).where(keep).select(*columns)).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def top_level_snapshot(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    keep = F.col("parent_id").isNull() & (F.col("kind") == "comment")
+    return comment_snapshot(
+        spark, folder, run, keep, ["id", "link_id", "author", "created_utc", "score", "body"]
+    )
+
+
+def live_rows(posts: DataFrame, top: DataFrame) -> DataFrame:
     """Live rows: each post joined to its top-level comments (stream-to-table join)."""
-    top = top_level_comments(comments).select("id", "link_id", "author", "created_utc", "score", "body")
     return live_comment_row(
         top.join(prefixed(posts.select("id", "forum", "title", "created_utc", "num_comments")),
                  F.col("link_id") == F.col("p_id"), "inner")
@@ -74,7 +97,7 @@ def follow_live(spark: SparkSession, folder: str, run: str) -> DataFrame:
     to folders named by the batch id. Calling again with the same ``run`` resumes from
     the checkpoint and lands only posts that arrived since.
     """
-    rows = live_rows(followed_posts(posts_stream(spark, folder)), read_unique_comments(spark, folder))
+    rows = live_rows(followed_posts(posts_stream(spark, folder)), top_level_snapshot(spark, folder, run))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A retried batch overwrites its own folders; the text lines are rendered from
@@ -94,7 +117,10 @@ def expand_live_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Every arriving post joined to all its comments in the table, at any depth."""
     run = run_folder(spark, "expand-live-posts")
     posts = posts_stream(spark, folder).select("id").dropDuplicates(["id"])
-    comments = read_unique_comments(spark, folder).where(F.col("kind") == "comment").select(
+    comments = comment_snapshot(
+        spark, folder, run, F.col("kind") == "comment",
+        ["id", "link_id", "created_utc", "score", "author", "body"],
+    ).select(
         F.col("link_id").alias("post_id"), F.col("id").alias("comment_id"), "created_utc", "score",
         "author", "body",
     )
@@ -223,7 +249,7 @@ def live_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "live-counts")
     per_post = (
-        top_level_comments(read_unique_comments(spark, folder))
+        top_level_snapshot(spark, folder, run)
         .groupBy("link_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
