@@ -106,31 +106,47 @@ def first_comments_per_post(
 BROADCAST_POST_IDS_MAX = 2_000_000
 
 
-def archive_rows(
-    posts: DataFrame, comments: DataFrame, rules: BackfillRules = BackfillRules()
-) -> DataFrame:
-    """The 11-column archive rows from current posts and comments (copies allowed).
+# Post columns the archive rows carry.
+KEPT_POST_COLUMNS = ["id", "forum", "author", "title", "num_comments", "created_utc"]
+
 
-    Copies of a comment id are identical, so the comment filters and the semi-join to
-    the kept posts run before the copies collapse: the filters reach the parquet scan
-    and only comments of kept posts are shuffled.
+def kept_posts(posts: DataFrame, rules: BackfillRules = BackfillRules()) -> DataFrame:
+    """The posts a backfill keeps (current captures, filters and cap), archive columns only."""
+    return first_posts_per_community(posts, rules).select(*KEPT_POST_COLUMNS)
+
+
+def rows_for_posts(
+    kept: DataFrame, comments: DataFrame, rules: BackfillRules = BackfillRules(), bound: int | None = None
+) -> DataFrame:
+    """The archive rows of the given kept posts from comments (copies allowed).
+
+    A post's rows depend only on its own kept row and its own comments, so the rows
+    of any subset of kept posts can be computed on their own. Copies of a comment id
+    are identical, so the comment filters and the semi-join to the kept posts run
+    before the copies collapse: the filters reach the parquet scan and only comments
+    of kept posts are shuffled. ``bound``, when known, caps the number of kept posts;
+    their ids are broadcast when it is under ``BROADCAST_POST_IDS_MAX``.
     """
-    kept_posts = first_posts_per_community(posts, rules).select(
-        "id", "forum", "author", "title", "num_comments", "created_utc"
-    )
-    post_ids = kept_posts.select(F.col("id").alias("link_id"))
-    if len(rules.communities) * rules.post_limit <= BROADCAST_POST_IDS_MAX:
+    post_ids = kept.select(F.col("id").alias("link_id"))
+    if bound is not None and bound <= BROADCAST_POST_IDS_MAX:
         post_ids = F.broadcast(post_ids)
     candidate = unique_comments(
         comments.where(comment_predicate(rules)).join(post_ids, "link_id", "left_semi")
     )
     kept_comments = first_comments_per_post(candidate, rules).drop("slot")
-    joined = kept_comments.join(
-        prefixed(kept_posts), F.col("link_id") == F.col("p_id"), "inner"
-    )
+    joined = kept_comments.join(prefixed(kept), F.col("link_id") == F.col("p_id"), "inner")
     return archive_comment_row(joined, rules.tz)
 
 
+def archive_rows(
+    posts: DataFrame, comments: DataFrame, rules: BackfillRules = BackfillRules()
+) -> DataFrame:
+    """The 11-column archive rows from current posts and comments (copies allowed)."""
+    return rows_for_posts(
+        kept_posts(posts, rules), comments, rules, len(rules.communities) * rules.post_limit
+    )
+
+
 def archive_messages(rows: DataFrame) -> DataFrame:
     """One JSON array message per archive row, on the row's lower-case community topic."""
     return as_messages(rows, encode_array(*ARCHIVE_ROW_COLUMNS), F.lower(F.col("forum")))

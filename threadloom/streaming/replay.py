@@ -4,11 +4,12 @@ Replay reads the captured message log as a stream from its first file, keeps the
 chosen topics and lands every message with the file sink; the sink's commit log and
 the checkpoint make a stopped-and-restarted replay land each message exactly once.
 
-The follow-on backfill lands new post captures per micro-batch and recomputes the
-backfill rows over the landed captures, so the rows always equal a batch backfill of
-everything that has arrived. Each micro-batch keeps a full snapshot of the rows under
-its batch id and publishes only rows that are new or changed against its
-predecessor; a retried batch rewrites exactly its own folders.
+The follow-on backfill lands new post captures per micro-batch and keeps the rows
+equal to a batch backfill of everything that has arrived: the kept posts are
+recomputed from the landed captures, and comment rows are recomputed only for posts
+that entered the kept set or changed. Each micro-batch keeps full snapshots of the
+kept posts and rows under its batch id and publishes only the rows it added; a
+retried batch rewrites exactly its own folders.
 """
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadloom.operators.dedup import latest_posts
-from threadloom.plans.backfill import BackfillRules, archive_line, archive_messages, archive_rows
+from threadloom.plans.backfill import BackfillRules, archive_line, archive_messages, kept_posts, rows_for_posts
 from threadloom.schemas import TABLES
 from threadloom.session import run_folder
 from threadloom.sources.tables import read_comments, stream_table
@@ -57,9 +58,10 @@ def replay_and_resume(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TABLES["topic_messages"]).parquet(f"{run}/table").select(*MESSAGE_COLUMNS)
 
 
-def _snapshot_before(spark: SparkSession, run: str, batch_id: int) -> DataFrame | None:
+def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The newest ``batch=<n>`` snapshot under ``path`` with n < ``batch_id``, if any."""
     try:
-        stored = spark.read.parquet(f"{run}/rows")
+        stored = spark.read.parquet(path)
     except AnalysisException:
         return None
     earlier = stored.where(F.col("batch") < F.lit(batch_id))
@@ -75,31 +77,50 @@ def follow_backfill(
 ) -> DataFrame:
     """Drain post captures through the backfill rules and keep the rows current.
 
-    Returns the newest snapshot of the backfill rows.
+    Each micro-batch recomputes the kept posts from the landed captures (one
+    aggregation on id and the per-community cap), compares them with the previous
+    batch's kept posts, and recomputes comment rows only for posts that entered the
+    set or changed; rows of unchanged posts carry over. Only those new rows are
+    published. Returns the newest snapshot of the backfill rows.
     """
     comments = read_comments(spark, folder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/landed/batch={batch_id}")
         landed = spark.read.parquet(f"{run}/landed").where(F.col("batch") <= F.lit(batch_id)).drop("batch")
+        kept_path = f"{run}/kept/batch={batch_id}"
+        kept_posts(latest_posts(landed), rules).write.mode("overwrite").parquet(kept_path)
+        kept = spark.read.parquet(kept_path)
+        kept_before = _snapshot_before(spark, f"{run}/kept", batch_id)
+        rows_before = _snapshot_before(spark, f"{run}/rows", batch_id)
+        if kept_before is None or rows_before is None:
+            fresh = rows_for_posts(kept, comments, rules, len(rules.communities) * rules.post_limit)
+            rows = fresh
+        else:
+            entered = kept.subtract(kept_before.select(*kept.columns))
+            left = kept_before.select(*kept.columns).subtract(kept).select("id")
+            stale = left.unionByName(entered.select("id")).select(F.col("id").alias("post_id"))
+            fresh = rows_for_posts(entered, comments, rules)
+            rows = rows_before.join(stale, "post_id", "left_anti").unionByName(fresh)
         target = f"{run}/rows/batch={batch_id}"
-        archive_rows(latest_posts(landed), comments, rules).write.mode("overwrite").parquet(target)
-        rows = spark.read.parquet(target)
-        previous = _snapshot_before(spark, run, batch_id)
-        # Rows new or changed since the previous snapshot; consumers keep the latest
-        # message per comment id.
-        fresh = rows if previous is None else rows.subtract(previous.select(*rows.columns))
+        rows.write.mode("overwrite").parquet(target)
+        stored = spark.read.parquet(target)
+        # The rows this batch added, read back from the stored snapshot.
+        if kept_before is None or rows_before is None:
+            new_rows = stored
+        else:
+            new_rows = stored.join(entered.select(F.col("id").alias("post_id")), "post_id", "left_semi")
         (
-            archive_messages(fresh).select("key", "value", F.current_timestamp().alias("published_at"), "topic")
+            archive_messages(new_rows).select("key", "value", F.current_timestamp().alias("published_at"), "topic")
             .write.mode("overwrite").partitionBy("topic").parquet(f"{run}/topics/batch={batch_id}")
         )
-        fresh.select(archive_line(fresh).alias("value")).write.mode("overwrite").text(
+        new_rows.select(archive_line(new_rows).alias("value")).write.mode("overwrite").text(
             f"{run}/text/batch={batch_id}"
         )
 
     posts = stream_table(spark, folder, "posts", max_files_per_trigger)
     drain(posts.writeStream.foreachBatch(step).option("checkpointLocation", f"{run}/checkpoint"))
-    return _snapshot_before(spark, run, 1 << 62)
+    return _snapshot_before(spark, f"{run}/rows", 1 << 62)
 
 
 def backfill_then_follow(spark: SparkSession, folder: str) -> DataFrame:
