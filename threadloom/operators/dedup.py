@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 
 def latest_posts(posts: DataFrame) -> DataFrame:
-    """One row per post id: its capture with the highest seen_utc, all columns kept."""
-    rest = [c for c in posts.columns if c != "id"]
-    return (
-        posts.groupBy("id")
-        .agg(F.max_by(F.struct(*rest), F.col("seen_utc")).alias("_latest"))
-        .select("id", *[F.col(f"_latest.{c}").alias(c) for c in rest])
-    )
+    """One row per post id: its capture with the highest seen_utc, all columns kept.
+
+    Captures equal in (id, seen_utc) are identical, so taking each column from the
+    latest capture separately gives that capture's row. One aggregate per column
+    lets the optimizer drop the columns a job never uses, so the parquet scan reads
+    only those it needs.
+    """
+    rest = [c for c in posts.columns if c not in ("id", "seen_utc")]
+    return posts.groupBy("id").agg(
+        *[F.max_by(c, "seen_utc").alias(c) for c in rest], F.max("seen_utc").alias("seen_utc")
+    ).select(*posts.columns)
 
 
 def unique_comments(comments: DataFrame) -> DataFrame:
