@@ -7,7 +7,7 @@ import pytest
 from conftest import data_root
 from text_tables import table  # a fixture
 
-from threadloom.llm import language, quality
+from threadloom.llm import language, text_quality as quality
 from threadloom.llm.convnet import cut_windows
 from threadloom.llm.tables import read
 

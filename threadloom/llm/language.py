@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.llm.convnet import ByteConvNet
-from threadloom.llm.quality import fold
+from threadloom.llm.text_quality import fold
 from threadloom.llm.samples import labelled_windows
 from threadloom.llm.tables import read
 
