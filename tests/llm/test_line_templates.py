@@ -16,7 +16,7 @@ def _templates(line):
         return []
     if len(tokens) < 8:
         return [tokens]
-    return [tokens] + [tuple("<*>" if i >= 3 and i % 4 == k else t for i, t in enumerate(tokens)) + (k,) for k in range(4)]
+    return [tuple("<*>" if i >= 3 and i % 2 == k else t for i, t in enumerate(tokens)) + (k,) for k in range(2)]
 
 
 def _cleaned(texts):

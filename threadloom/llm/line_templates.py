@@ -2,9 +2,9 @@
 
 Lines are parsed like log messages by a tree of fixed depth: first by their number of
 tokens, then by their leading tokens. Below that, a template is a line with its
-variable fields left open. Tokens with a digit are always open. A longer line also has
-templates that leave open every fourth token, once from each of four starts, so two
-lines that differ in one field share at least three of them, whatever the field says.
+variable fields left open. Tokens with a digit are always open. A longer line has two
+templates, each leaving every second token open, so two lines that differ in one field
+share the template in which it is open, whatever the field says.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from threadloom.llm.shingles import hashed_words, mix, slabs
 from threadloom.llm.tables import read, stored
 
 LEADING = 3
-STRIDE = 4
+STRIDE = 2
 LONG_LINE = 8
 SHORT_LINE = 3
 SHORT_LINE_COPIES = 5
@@ -53,7 +53,7 @@ def template_keys(docs: DataFrame) -> DataFrame:
 
 
 def _line_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens per line and, for each line, the keys of its whole and its open templates."""
+    """Tokens per line and, for each line, its templates' keys; a short line has only the first."""
     lines = len(edges) - 1
     owner, start, end, token = hashed_words(data, edges, _TOKEN_BYTE)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
@@ -69,8 +69,8 @@ def _line_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     leaf = mix(total(place < LEADING) + tokens.astype(np.uint64))
     rest = [total((place >= LEADING) & (place % STRIDE == k)) for k in range(STRIDE)]
-    whole = sum(rest[1:], rest[0])
-    keys = [mix(leaf + mix(whole))] + [mix(leaf + mix(whole - part + np.uint64(k + 1))) for k, part in enumerate(rest)]
+    keys = [mix(leaf + mix(part + np.uint64(k + 1))) for k, part in enumerate(rest)]
+    keys[0] = np.where(tokens < LONG_LINE, mix(leaf + mix(rest[0] + mix(rest[1]))), keys[0])
     return tokens, np.stack(keys, axis=1).view(np.int64)
 
 
@@ -115,12 +115,16 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     stays null. ``dropped`` names a column to add with the number of lines removed.
     """
     gone = recurring_lines(docs).select(F.col("doc_id").alias("recurring_id"), F.col("lines").alias("recurring_lines"))
-    rows = docs.alias("docs").join(gone, F.col("docs.doc_id") == F.col("recurring_id"), "left")
-    lines = F.split("docs.text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "recurring_lines")
-    text = F.when(
-        F.col("recurring_lines").isNull() | F.col("docs.text").isNull(), F.col("docs.text")
-    ).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    # Split before the join: what a join returns is not computed again for each line.
+    split = docs.withColumn("text", F.split("text", "\n", -1)).alias("docs")
+    rows = split.join(gone, F.col("docs.doc_id") == F.col("recurring_id"), "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size("docs.text") - 1), "recurring_lines")
+    text = F.array_join(
+        F.when(F.col("recurring_lines").isNull(), F.col("docs.text")).otherwise(
+            F.transform(left, lambda i: F.get("docs.text", i))
+        ),
+        "\n",
+    )
     columns = [text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]
     if dropped:
         columns.append(F.coalesce(F.size("recurring_lines"), F.lit(0)).alias(dropped))
