@@ -80,7 +80,9 @@ def next_in_order(docs: DataFrame) -> DataFrame:
         "bucket", F.explode(F.array_compact(F.array(F.col("own"), F.when(above.isNotNull(), above + len(ends)))))
     )
     # Buckets from len(ends) on mark the copies given to the range above.
-    dealt = dealt.withColumn("follows", F.col("bucket") >= len(ends)).withColumn("bucket", F.col("bucket") % len(ends))
+    dealt = dealt.withColumn("follows", F.col("bucket") >= len(ends))
+    # Never null, so that joins on it add no filter and can share the shuffle below.
+    dealt = dealt.withColumn("bucket", F.coalesce(F.col("bucket") % len(ends), F.lit(0)))
     order = Window.partitionBy("bucket").orderBy("follows", F.desc("doc_id"), F.xxhash64("text"))
     return (
         dealt.withColumn("next_text", F.lead("text").over(order))
