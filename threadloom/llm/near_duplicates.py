@@ -7,8 +7,8 @@ Two texts agree on a register with the probability Jaccard similarity of their w
 
 Texts that agree on a band of registers are candidates; their shingle sets are then
 compared exactly. Equal texts are one candidate from the start. In each band bucket
-every member is compared with one member, not with all, and this repeats between the
-classes found so far until no bucket joins two of them.
+every member is compared with a few leaders, not with all members, and this repeats
+between the classes found so far, with new leaders, until no bucket joins two of them.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 6
+LEADERS = 8
 
 
 def signatures(texts: int, owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
@@ -108,8 +109,9 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
-def _order(node: str, turn: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(turn)), F.col(node))
+def _drawn(turn: int) -> Column:
+    """A member of a group, drawn by hash; close to equal groups mostly draw the same."""
+    return F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
@@ -126,24 +128,32 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, word
     shared = members.groupBy("band", "key").count().where("count > 1").select("band", "key")
     members = stored(members.join(shared, ["band", "key"]), "bucket-members")
     sets = stored(
-        shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), words)
+        # Merged at every size, so that the plan does not change as the tables grow.
+        shingle_sets(
+            docs.join(members.select(F.col("node").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"), words
+        )
         .dropDuplicates(["doc_id"]),
         "shingle-sets",
     )
     labels: DataFrame | None = None
     turn = 0
     while True:
-        # One member per class and bucket, compared with one member of another class.
+        # One member per class and bucket, compared with the bucket's leaders of other classes.
         known = members.withColumn("component", F.col("node"))
         if labels is not None:
             known = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            known = known.groupBy("band", "key", "component").agg(F.min(_order("node", turn)).alias("m"))
-            known = known.select("band", "key", "component", F.col("m.node").alias("node"))
-        # A few orders rather than one per band, so that a large group has few leaders.
-        order = F.struct(F.xxhash64("node", F.col("band") % 3, F.lit(turn)), "node", "component")
-        leaders = known.groupBy("band", "key").agg(F.min(order).alias("leader"), F.count("*").alias("n")).where("n > 1")
+        leaders = known.groupBy("band", "key").agg(
+            F.array_distinct(F.array(*(
+                F.struct(_drawn(turn * LEADERS + k)["node"].alias("node"), _drawn(turn * LEADERS + k)["component"].alias("component"))
+                for k in range(LEADERS)
+            ))).alias("leaders"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        )
+        leaders = leaders.where("low < high").select("band", "key", "leaders")
+        asking = known.groupBy("band", "key", "component").agg(_drawn(turn)["node"].alias("node"))
         pairs = (
-            known.join(leaders, ["band", "key"])
+            asking.join(leaders, ["band", "key"])
+            .select("node", "component", F.explode("leaders").alias("leader"))
             .where(F.col("component") != F.col("leader.component"))
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
             .distinct()
