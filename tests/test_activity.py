@@ -15,6 +15,8 @@ EXACT = [
     (activity.most_commented_posts_job, activity.MOST_COMMENTED_POSTS_SQL),
     (activity.facet_counts_job, activity.FACET_COUNTS_SQL),
     (activity.keyword_facets_job, activity.KEYWORD_FACETS_SQL),
+    (activity.comment_facets_job, activity.COMMENT_FACETS_SQL),
+    (activity.comment_velocity_job, activity.COMMENT_VELOCITY_SQL),
     (activity.hot_rank_movement_job, activity.HOT_RANK_MOVEMENT_SQL),
     (activity.late_comments_job, activity.LATE_COMMENTS_SQL),
     (activity.thread_depth_histogram_job, activity.THREAD_DEPTH_HISTOGRAM_SQL),

@@ -51,13 +51,3 @@ def json_shape(text: Column, parsed: Column | None = None) -> Column:
 def variant_text(parsed: Column, path: str) -> Column:
     """The value at ``path`` as text: strings unquoted, numbers and nested values as JSON."""
     return F.try_variant_get(parsed, path, "string")
-
-
-def array_elements(text: Column) -> Column:
-    """Elements of a JSON array as text: strings unquoted, other values as JSON text."""
-    return F.from_json(text, "array<string>")
-
-
-def whole_number(text: Column) -> Column:
-    """A JSON number element as a long; NULL when it is not an integer."""
-    return F.try_cast(text, "long") if hasattr(F, "try_cast") else text.try_cast("long")

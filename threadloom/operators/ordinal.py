@@ -66,11 +66,14 @@ def ordinal_within(
     is planned adaptively (broadcast when small, split when a group is hot).
     """
     glob = global_ordinal(df, [*group, *order], "_gpos")
-    starts = glob.groupBy(*group).agg(F.min("_gpos").alias("_start"))
+    starts = glob.groupBy(*[F.col(g).alias(f"_group_{g}") for g in group]).agg(F.min("_gpos").alias("_start"))
+    same = F.lit(True)
+    for g in group:  # NULL is a group like any other
+        same = same & F.col(g).eqNullSafe(F.col(f"_group_{g}"))
     return (
-        glob.join(starts, [*group], "inner")
+        glob.join(starts, same, "inner")
         .withColumn(name, F.col("_gpos") - F.col("_start") + F.lit(1))
-        .drop("_gpos", "_start")
+        .drop("_gpos", "_start", *[f"_group_{g}" for g in group])
     )
 
 

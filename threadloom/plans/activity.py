@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.text import mentions_any
 from threadloom.functions.time import epoch_seconds, utc_day
 from threadloom.operators.filters import BOT_NAME
+from threadloom.operators.filters import DEFAULT_AUTHOR_TERMS, author_passes
 from threadloom.operators.ordinal import first_k_within
 from threadloom.operators.trees import comment_depth, walk_sql
 from threadloom.sources.tables import read_current_posts, read_posts, read_unique_comments
@@ -25,6 +26,8 @@ DELETED = "[deleted]"
 # Keywords of the example keyword facets.
 FACET_KEYWORDS = ["café", "データ"]
 DEFAULT_FACETS = ["community", "day"]
+# Facets of the comment search.
+COMMENT_FACETS = ["community", "author", "day"]
 # Relative error of the distinct-author estimate (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Sketch accuracy of the quantile estimates: rank error about 1/accuracy of n.
@@ -217,6 +220,52 @@ def keyword_facets(
     )
 
 
+def comment_facets(comments: DataFrame, posts: DataFrame, facets: list[str] = COMMENT_FACETS) -> DataFrame:
+    """Matching comments per value of each facet: 'community', 'author' and UTC 'day'.
+
+    Comments by the moderation bot do not match. One without a value for a facet (no
+    post, author or time) counts in the others only.
+    """
+    unknown = [f for f in facets if f not in COMMENT_FACETS]
+    if unknown:
+        raise ValueError(f"unknown facets {unknown}; known: {COMMENT_FACETS}")
+    matching = comments.where((F.col("kind") == "comment") & author_passes(F.col("author"), DEFAULT_AUTHOR_TERMS))
+    if "community" in facets:
+        matching = matching.join(post_communities(posts).select("link_id", "community"), "link_id", "left")
+    values = {"day": utc_day(F.col("created_utc")).cast("string"), "author": F.col("author"), "community": F.col("community")}
+    pairs = F.array(*[F.struct(F.lit(f).alias("facet"), values[f].alias("value")) for f in facets])
+    if not facets:
+        return comments.sparkSession.createDataFrame([], "facet string, value string, n long")
+    return (
+        matching.select(F.inline(pairs)).where(F.col("value").isNotNull())
+        .groupBy("facet", "value").agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def comment_velocity(posts: DataFrame, comments: DataFrame, hours: int = 24) -> DataFrame:
+    """Per community and hour after posting: posts, comments in that hour, and their ratio.
+
+    Every community with a post has all ``hours`` rows; comments before their post or
+    after the last hour are left out.
+    """
+    communities = post_communities(posts)
+    lag = F.col("created_utc") - epoch_seconds(F.col("post_utc"))
+    counted = (
+        comments.where((F.col("kind") == "comment") & F.col("created_utc").isNotNull())
+        .join(communities, "link_id")
+        .where((lag >= 0) & (lag < 3600 * hours))
+        .groupBy("community", F.floor(lag / 3600).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n_comments"))
+    )
+    every = communities.groupBy("community").agg(F.count(F.lit(1)).alias("n_posts")).withColumn(
+        "hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hours - 1).cast("long")))
+    )
+    n = F.coalesce("n_comments", F.lit(0))
+    return every.join(counted, ["community", "hour"], "left").select(
+        "community", "hour", "n_posts", n.alias("n_comments"), (n / F.col("n_posts")).alias("per_post")
+    )
+
+
 def comment_lag_quantiles(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per community: comments with a time, and approximate median and p90 of their lag."""
     lag = F.col("created_utc") - epoch_seconds(F.col("post_utc"))
@@ -337,6 +386,15 @@ def keyword_facets_job(spark: SparkSession, folder: str) -> DataFrame:
     return keyword_facets(*_tables(spark, folder))
 
 
+def comment_facets_job(spark: SparkSession, folder: str) -> DataFrame:
+    posts, comments = _tables(spark, folder)
+    return comment_facets(comments, posts)
+
+
+def comment_velocity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return comment_velocity(*_tables(spark, folder))
+
+
 def comment_lag_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return comment_lag_quantiles(*_tables(spark, folder))
 
@@ -430,6 +488,31 @@ UNION ALL
 SELECT 'day', strftime(CAST(to_timestamp(created_utc) AS DATE), '%Y-%m-%d'), count(*) FROM ({_POSTS}) GROUP BY ALL
 """
 
+COMMENT_FACETS_SQL = f"""
+WITH c AS (
+  SELECT lower(p.forum) AS community, c.author, c.created_utc
+  FROM (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1) c
+  LEFT JOIN ({_POSTS}) p ON p.id = c.link_id
+  WHERE c.kind = 'comment' AND (c.author IS NULL OR c.author <> 'AutoModerator')
+), v AS (
+  SELECT 'community' AS facet, community AS value FROM c
+  UNION ALL SELECT 'author', author FROM c
+  UNION ALL SELECT 'day', strftime(CAST(to_timestamp(created_utc) AS DATE), '%Y-%m-%d') FROM c
+)
+SELECT facet, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+COMMENT_VELOCITY_SQL = f"""
+WITH p AS (SELECT id, lower(forum) AS community, CAST(created_utc AS BIGINT) AS t FROM ({_POSTS})),
+c AS (SELECT * FROM comments WHERE kind = 'comment' QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1),
+n AS (
+  SELECT community, (c.created_utc - t) // 3600 AS hour, count(*) AS n_comments
+  FROM c JOIN p ON p.id = c.link_id WHERE c.created_utc - t BETWEEN 0 AND 86399 GROUP BY ALL
+), e AS (SELECT community, count(*) AS n_posts FROM p GROUP BY ALL)
+SELECT e.community, h.hour, e.n_posts, coalesce(n_comments, 0) AS n_comments, coalesce(n_comments, 0) / e.n_posts AS per_post
+FROM e CROSS JOIN (SELECT unnest(range(24)) AS hour) h LEFT JOIN n ON n.community = e.community AND n.hour = h.hour
+"""
+
 KEYWORD_FACETS_SQL = f"""
 WITH kp AS (
   SELECT lower(forum) AS community, CAST(to_timestamp(created_utc) AS DATE) AS day, count(*) AS n_posts

@@ -101,22 +101,21 @@ def first_comments_per_post(
     )
 
 
-# Largest number of kept post ids broadcast to the comment scan; the number kept is
-# bounded by communities * post_limit before any data is read.
-BROADCAST_POST_IDS_MAX = 2_000_000
-
-
 # Post columns the archive rows carry.
 KEPT_POST_COLUMNS = ["id", "forum", "author", "title", "num_comments", "created_utc"]
 
 
 def kept_posts(posts: DataFrame, rules: BackfillRules = BackfillRules()) -> DataFrame:
     """The posts a backfill keeps (current captures, filters and cap), archive columns only."""
-    return first_posts_per_community(posts, rules).select(*KEPT_POST_COLUMNS)
+    # Ranking sorts and stores its rows, so only the columns used later take part.
+    qualified = posts.where(post_predicate(rules)).select(*KEPT_POST_COLUMNS, F.lower("forum").alias("community"))
+    return first_k_within(qualified, ["community"], ["created_utc", "id"], rules.post_limit, "slot").select(
+        *KEPT_POST_COLUMNS
+    )
 
 
 def rows_for_posts(
-    kept: DataFrame, comments: DataFrame, rules: BackfillRules = BackfillRules(), bound: int | None = None
+    kept: DataFrame, comments: DataFrame, rules: BackfillRules = BackfillRules()
 ) -> DataFrame:
     """The archive rows of the given kept posts from comments (copies allowed).
 
@@ -124,12 +123,9 @@ def rows_for_posts(
     of any subset of kept posts can be computed on their own. Copies of a comment id
     are identical, so the comment filters and the semi-join to the kept posts run
     before the copies collapse: the filters reach the parquet scan and only comments
-    of kept posts are shuffled. ``bound``, when known, caps the number of kept posts;
-    their ids are broadcast when it is under ``BROADCAST_POST_IDS_MAX``.
+    of kept posts are shuffled.
     """
     post_ids = kept.select(F.col("id").alias("link_id"))
-    if bound is not None and bound <= BROADCAST_POST_IDS_MAX:
-        post_ids = F.broadcast(post_ids)
     candidate = unique_comments(
         comments.where(comment_predicate(rules)).join(post_ids, "link_id", "left_semi")
     )
@@ -142,9 +138,7 @@ def archive_rows(
     posts: DataFrame, comments: DataFrame, rules: BackfillRules = BackfillRules()
 ) -> DataFrame:
     """The 11-column archive rows from current posts and comments (copies allowed)."""
-    return rows_for_posts(
-        kept_posts(posts, rules), comments, rules, len(rules.communities) * rules.post_limit
-    )
+    return rows_for_posts(kept_posts(posts, rules), comments, rules)
 
 
 def archive_messages(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.text import NON_WORD
 from threadloom.functions.time import epoch_seconds
 from threadloom.operators import filters
+from threadloom.operators.dedup import unique_comments
 from threadloom.operators.records import flatten_names, select_fields
 from threadloom.plans.digest import edited_flag
 from threadloom.session import run_folder
@@ -67,13 +68,14 @@ def archive_posts(posts: DataFrame) -> DataFrame:
 
 
 def write_post_archive(posts: DataFrame, path: str) -> None:
-    """Write the archive partitioned by community; a rerun replaces the partitions it
-    writes (dynamic overwrite), so rows are never duplicated."""
+    """Write the archive partitioned by community. A rerun replaces all of it, so a post
+    that changed community is not left in its old one. Large communities are spread over
+    several tasks and files."""
     (
         archive_posts(posts)
-        .repartition("community")
+        .hint("rebalance", "community")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("community")
         .parquet(path)
     )
@@ -126,7 +128,8 @@ def filter_community(spark: SparkSession, folder: str) -> DataFrame:
 def filter_keywords(spark: SparkSession, folder: str, keywords: list[str] = tuple(EXAMPLE_KEYWORDS)) -> DataFrame:
     """Posts (title or body) and comments (body) holding a keyword as a whole word."""
     posts = filters.filter_keywords(read_current_posts(spark, folder), list(keywords), ["title", "body"])
-    comments = filters.filter_keywords(read_unique_comments(spark, folder), list(keywords), ["body"])
+    # Copies of a comment are equal, so bodies without a keyword go before copies collapse.
+    comments = unique_comments(filters.filter_keywords(read_comments(spark, folder), list(keywords), ["body"]))
     return posts.select(F.lit("post").alias("side"), "id").unionByName(
         comments.select(F.lit("comment").alias("side"), "id")
     )

@@ -17,16 +17,17 @@ the run folder, so micro-batches never re-shuffle the comment table.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from threadloom.functions.text import comment_line, escape_line
 from threadloom.functions.time import epoch_seconds
 from threadloom.operators.filters import LIVE_COMMUNITIES, community_is
 from threadloom.operators.records import live_comment_row, prefixed
-from threadloom.session import run_folder
+from threadloom.session import TUNING, run_folder
 from threadloom.operators.dedup import unique_comments
 from threadloom.sources.tables import read_comments, stream_table
 from threadloom.sources.versioned import merge_latest
-from threadloom.streaming.runner import drain, rows_dropped_late
+from threadloom.streaming.runner import drain, drain_counting_late
 
 # Watermark delay of the event-time jobs.
 LATE_DELAY = "1 hour"
@@ -157,17 +158,39 @@ def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("event_time", F.timestamp_seconds("seen_utc"))
         .withWatermark("event_time", LATE_DELAY)
         .dropDuplicates(["id"])
-        .select("id", "forum", "created_utc", "seen_utc")
+        # The sink keeps the event time; unused, it would be pruned with its watermark.
+        .select("id", "forum", "created_utc", "seen_utc", "event_time")
     )
-    query = drain(
+    late = _drain_deduplicated(
+        spark,
         posts.writeStream.format("parquet")
         .option("path", f"{run}/table")
-        .option("checkpointLocation", f"{run}/checkpoint")
+        .option("checkpointLocation", f"{run}/checkpoint"),
     )
-    spark.createDataFrame([(rows_dropped_late(query),)], "dropped_late long").write.mode(
+    spark.createDataFrame([(late,)], "dropped_late long").write.mode(
         "overwrite"
     ).parquet(f"{run}/late")
-    return spark.read.parquet(f"{run}/table")
+    return spark.read.parquet(f"{run}/table").drop("event_time")
+
+
+def _drain_deduplicated(spark: SparkSession, writer: DataStreamWriter) -> int:
+    """Drain a query whose only stateful step is de-duplication, counting late rows.
+
+    With several stateful steps allowed, Spark lets rows behind the watermark pass the
+    first one; a query with one step must not use that mode. The state, one key per post
+    id, is kept in RocksDB rather than on the heap.
+    """
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"} | {
+        k: v for k, v in TUNING.items() if k.startswith("spark.sql.streaming.stateStore")
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return drain_counting_late(writer)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def follow_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,12 +252,12 @@ def hourly_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
         merge_latest(spark, f"{run}/table", batch.withColumn("batch_id", F.lit(batch_id)),
                      ["window_start"], ["batch_id"])
 
-    query = drain(
+    late = drain_counting_late(
         counts.writeStream.outputMode("update").foreachBatch(merge).option(
             "checkpointLocation", f"{run}/checkpoint"
         )
     )
-    spark.createDataFrame([(rows_dropped_late(query),)], "dropped_late long").write.mode(
+    spark.createDataFrame([(late,)], "dropped_late long").write.mode(
         "overwrite"
     ).parquet(f"{run}/late")
     return _newest(spark, f"{run}/table").select("window_start", "n")

@@ -94,7 +94,7 @@ def follow_backfill(
         kept_before = _snapshot_before(spark, f"{run}/kept", batch_id)
         rows_before = _snapshot_before(spark, f"{run}/rows", batch_id)
         if kept_before is None or rows_before is None:
-            fresh = rows_for_posts(kept, comments, rules, len(rules.communities) * rules.post_limit)
+            fresh = rows_for_posts(kept, comments, rules)
             rows = fresh
         else:
             entered = kept.subtract(kept_before.select(*kept.columns))
