@@ -26,10 +26,9 @@ LETTER = r"\p{L}"
 def train_language(labelled: DataFrame, max_texts: int = 6000, windows_per_text: int = 3) -> ByteConvNet | None:
     """A network fitted on at most ``max_texts`` rows of (doc_id, text, label).
 
-    Rows without a label or a letter are left out; None when none remains.
+    Rows without a label or a text are left out; None when none remains.
     """
-    known = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
-    windows, labels = labelled_windows(known, WINDOW, max_texts, windows_per_text)
+    windows, labels = labelled_windows(labelled, WINDOW, max_texts, windows_per_text)
     if not len(labels):
         return None
     languages, codes = np.unique(labels, return_inverse=True)

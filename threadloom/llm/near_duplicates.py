@@ -110,7 +110,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _drawn(turn: int) -> Column:
-    """A member of a group, drawn by hash; close to equal groups mostly draw the same."""
+    """A member of a group, drawn by hash; nearly equal groups mostly draw the same."""
     return F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component"))
 
 
@@ -153,6 +153,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, word
         asking = known.groupBy("band", "key", "component").agg(_drawn(turn)["node"].alias("node"))
         pairs = (
             asking.join(leaders, ["band", "key"])
+            # Bands mostly repeat a member's leaders; they are merged before they become rows.
+            .groupBy("node", "component")
+            .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
             .select("node", "component", F.explode("leaders").alias("leader"))
             .where(F.col("component") != F.col("leader.component"))
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
