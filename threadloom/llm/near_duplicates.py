@@ -9,13 +9,15 @@ Texts that agree on a band of registers are candidates; their shingle sets are t
 compared exactly. Equal texts are one candidate from the start. In each band bucket
 every member is compared with a few leaders, not with all members, and this repeats
 between the classes found so far, with new leaders, until no bucket joins two of them.
+Texts of buckets that still hold more classes than leaders are then dealt by longer
+bands, which separate texts of lower similarity, and compared in the same way.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadloom.llm.shingles import mix, weighted_shingles
@@ -25,7 +27,9 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 6
-LEADERS = 8
+FINE_BANDS = 64
+FINE_ROWS = 12
+LEADERS = 4
 
 
 def signatures(texts: int, owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
@@ -109,85 +113,119 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
-def _drawn(turn: int) -> Column:
-    """A member of a group, drawn by hash; nearly equal groups mostly draw the same."""
-    return F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component"))
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """The shared buckets of ``signed`` (node, bands): node, band, key and reach.
 
+    ``reach`` adds up the sizes of a node's buckets. A text that many others are edits
+    of has the largest one of its group.
+    """
+    members = signed.select("node", F.posexplode("bands").alias("band", "key"))
+    shared = members.groupBy("band", "key").count().where("count > 1")
+    of_node = members.join(shared, ["band", "key"]).groupBy("node").agg(
+        F.sum("count").alias("reach"), F.collect_list(F.struct("band", "key")).alias("buckets")
+    )
+    return stored(of_node.select("node", "reach", F.inline("buckets")), "bucket-members")
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, class_id and class_size.
 
-    ``class_id`` is the smallest doc_id among the texts linked with this one, directly
-    or through others: by being equal, or by sharing at least ``similarity`` of their
-    shingles (intersection over union). A null text equals an empty one. Rows with the
-    same doc_id belong to one class. Other columns are not read.
+def _in_components(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return members.withColumn("component", F.col("node"))
+    return members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs (a, b) to compare: one member per component and bucket with the bucket's leaders.
+
+    Leaders stand for the components with most members there, then for those of most
+    reach. Members are drawn by hash, so that nearly equal buckets mostly draw the same.
     """
-    signed = stored(band_keys(docs, words=words), "signatures")
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
-    members = copies.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").count().where("count > 1").select("band", "key")
-    members = stored(members.join(shared, ["band", "key"]), "bucket-members")
-    sets = stored(
-        # Merged at every size, so that the plan does not change as the tables grow.
-        shingle_sets(
-            docs.join(members.select(F.col("node").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"), words
-        )
-        .dropDuplicates(["doc_id"]),
-        "shingle-sets",
+    asking = _in_components(members, labels).groupBy("band", "key", "component").agg(
+        F.count("*").alias("many"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "reach")).alias("drawn")
+    ).select("band", "key", "component", "many", "drawn.node", "drawn.reach")
+    first = Window.partitionBy("band", "key").orderBy(F.desc("many"), F.desc("reach"), "node")
+    leaders = (
+        asking.withColumn("place", F.row_number().over(first)).where(F.col("place") <= LEADERS)
+        .groupBy("band", "key").agg(F.collect_list(F.struct("node", "component")).alias("leaders"))
+        .where(F.size("leaders") > 1)
+    )
+    return (
+        asking.join(leaders, ["band", "key"])
+        # Bands mostly repeat a member's leaders; they are merged before they become rows.
+        .groupBy("node", "component")
+        .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+        .select("node", "component", F.explode("leaders").alias("leader"))
+        .where(F.col("component") != F.col("leader.component"))
+        .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+        .distinct()
     )
-    labels: DataFrame | None = None
+
+
+def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``labels`` (node, component) after its components are joined by ``links`` (a, b)."""
+    if labels is None:
+        return components(links)
+    old = labels.select("node", F.col("component").alias("own"))
+    joined = links.join(old.withColumnsRenamed({"node": "a", "own": "x"}), "a", "left").join(
+        old.withColumnsRenamed({"node": "b", "own": "y"}), "b", "left"
+    )
+    merged = components(joined.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
+    new = merged.withColumnsRenamed({"node": "own", "component": "new"})
+    # A text linked for the first time is its own component so far.
+    return stored(
+        old.join(new, "own", "full").select(
+            F.coalesce("node", "own").alias("node"), F.coalesce("new", "own").alias("component")
+        ).distinct(),
+        "classes",
+    )
+
+
+def _linked(members: DataFrame, sets: DataFrame, labels: DataFrame | None, similarity: float) -> DataFrame | None:
+    """``labels`` after comparing within buckets until no comparison joins two components."""
+    common = F.size(F.array_intersect("left", "right"))
     turn = 0
     while True:
-        # One member per class and bucket, compared with the bucket's leaders of other classes.
-        known = members.withColumn("component", F.col("node"))
-        if labels is not None:
-            known = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        leaders = known.groupBy("band", "key").agg(
-            F.array_distinct(F.array(*(
-                F.struct(_drawn(turn * LEADERS + k)["node"].alias("node"), _drawn(turn * LEADERS + k)["component"].alias("component"))
-                for k in range(LEADERS)
-            ))).alias("leaders"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        )
-        leaders = leaders.where("low < high").select("band", "key", "leaders")
-        asking = known.groupBy("band", "key", "component").agg(_drawn(turn)["node"].alias("node"))
-        pairs = (
-            asking.join(leaders, ["band", "key"])
-            # Bands mostly repeat a member's leaders; they are merged before they become rows.
-            .groupBy("node", "component")
-            .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
-            .select("node", "component", F.explode("leaders").alias("leader"))
-            .where(F.col("component") != F.col("leader.component"))
-            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
-            .distinct()
-        )
-        common = F.size(F.array_intersect("left", "right"))
         links = stored(
-            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+            _candidates(members, labels, turn)
+            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
             .where(common >= similarity * (F.size("left") + F.size("right") - common))
             .select("a", "b"),
             "near-pairs",
         )
         if links.isEmpty():
-            break
-        if labels is None:
-            labels = components(links)
-        else:
-            old = labels.select("node", F.col("component").alias("own"))
-            joined = links.join(old.withColumnsRenamed({"node": "a", "own": "x"}), "a", "left").join(
-                old.withColumnsRenamed({"node": "b", "own": "y"}), "b", "left"
-            )
-            merged = components(joined.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
-            new = merged.withColumnsRenamed({"node": "own", "component": "new"})
-            # A text linked for the first time is its own component so far.
-            labels = stored(
-                old.join(new, "own", "full").select(
-                    F.coalesce("node", "own").alias("node"), F.coalesce("new", "own").alias("component")
-                ).distinct(),
-                "classes",
-            )
+            return labels
+        labels = _merged(labels, links)
         turn += 1
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, class_id and class_size.
+
+    ``class_id`` is the smallest doc_id among the texts linked with this one, directly
+    or through others: by being equal, or by sharing at least ``similarity`` of their
+    shingles (intersection over union). A null text equals an empty one. Rows with the
+    same doc_id belong to one class. Other columns are not read.
+    """
+    signed = stored(band_keys(docs, words=words), "signatures")
+    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
+    members = _bucket_members(copies)
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        # Merged at every size, so that the plan does not change as the tables grow.
+        ids = nodes.select(F.col("node").alias("doc_id")).distinct().hint("merge")
+        return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+
+    sets = stored(shingle_sets(texts_of(members), words).dropDuplicates(["doc_id"]), "shingle-sets")
+    labels = _linked(members, sets, None, similarity)
+    # Buckets with more components than leaders are dealt again into finer ones.
+    crowded = (
+        _in_components(members, labels).select("band", "key", "component").distinct()
+        .groupBy("band", "key").count().where(F.col("count") > LEADERS)
+    )
+    rest = stored(members.join(crowded, ["band", "key"], "left_semi").select("node").distinct(), "crowded")
+    if not rest.isEmpty():
+        finer = band_keys(texts_of(rest), FINE_BANDS, FINE_ROWS, words).dropDuplicates(["doc_id"])
+        labels = _linked(_bucket_members(finer.withColumnRenamed("doc_id", "node")), sets, labels, similarity)
     nodes = copies.select("digest", "node")
     if labels is not None:
         nodes = nodes.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
