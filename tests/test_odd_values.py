@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from threadloom.operators.ordinal import first_k_within
 from threadloom.operators.requests import validate_requests
 from threadloom.plans.digest import edited_flag
+from threadloom.plans.messages import decode_messages
 from threadloom.plans.scans import write_post_archive
 from threadloom.streaming.live import dedup_stream
 
@@ -23,6 +24,7 @@ def test_rows_without_a_group_are_kept_at_any_limit(spark):
     ("{'forum': 'mlpapers'}", "malformed", None),
     ('{"forum": "mlpapers"} trailing', "malformed", None),
     ('["forum"]', "malformed", None),
+    ('{"forum": "nowhere", "forum": "mlpapers", "comments": false, "comments": true}', None, True),
     ('{"forum": "mlpapers", "comments": "TRUE"}', None, True),
     ('{"forum": "mlpapers", "comments": 1}', None, True),
     ('{"forum": "mlpapers", "comments": 0}', None, False),
@@ -37,6 +39,13 @@ def test_request_bodies(spark, body, reason, comments):
         assert ("comments" in row.fields) == comments
 
 
+def test_a_message_with_a_repeated_key_keeps_the_last_value(spark):
+    value = bytearray(b'{"author": "first", "author": "last"}')
+    log = spark.createDataFrame([("t", 0, 0, value)], "topic string, partition int, offset long, value binary")
+    row = decode_messages(log).first()
+    assert (row.corrupt, row.author) == (False, "last")
+
+
 def test_edit_marks_ignore_case_and_white_space(spark):
     marks = ["false", "\tFalse\n", " false ", "true", "1614471000.0", None]
     df = spark.createDataFrame([(m,) for m in marks], "edited string").select(edited_flag(F.col("edited")).alias("e"))
