@@ -92,6 +92,16 @@ def test_chains_copies_and_odd_rows(table, words):
     assert near_duplicate_classes(docs.where("doc_id > 999")).count() == 0
 
 
+def test_pairs_among_many_texts_with_a_common_passage(table, words):
+    passage, texts = words(7, 400), {}
+    for i in range(30):  # unlike each other, but often in one bucket; each has one near copy
+        own = words(1000 + i, 120)
+        texts |= {i: f"{passage} {own}", 100 + i: f"{passage} {own} and {i} more"}
+    docs = table(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert found == _classes(texts) == {i: i % 100 for i in texts}
+
+
 def test_odd_table(spark):
     docs = read(spark, f"{data_root()}/odd", "documents")
     assert document_classes(spark, f"{data_root()}/odd").count() == docs.count()
