@@ -6,6 +6,7 @@ from compare import assert_same
 from conftest import duck
 
 from threadloom.plans import activity, quality
+from threadloom.sources.versioned import merge_latest, read_newest
 
 EXACT = [
     (activity.community_daily_activity_job, activity.COMMUNITY_DAILY_ACTIVITY_SQL),
@@ -102,3 +103,14 @@ def test_state_merge_is_idempotent(spark, small_dir, tmp_path):
     first = quality.upsert_posts(spark, path, captures)
     again = quality.upsert_posts(spark, path, captures)
     assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_version_that_was_never_completed_is_ignored(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], "id string, seen int")
+    merge_latest(spark, path, rows, ["id"], ["seen"])
+    rows.limit(1).write.parquet(f"{path}/version-1-interrupted")
+    table, version = read_newest(spark, path)
+    assert (version, sorted(table.collect())) == (0, [("a", 1), ("b", 1)])
+    merged = merge_latest(spark, path, spark.createDataFrame([("b", 2)], rows.schema), ["id"], ["seen"])
+    assert sorted(merged.collect()) == [("a", 1), ("b", 2)]

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.text import mentions_any
 from threadloom.functions.time import epoch_seconds, utc_day
+from threadloom.operators.dedup import unique_comments
 from threadloom.operators.filters import BOT_NAME
 from threadloom.operators.filters import DEFAULT_AUTHOR_TERMS, author_passes
 from threadloom.operators.ordinal import first_k_within
 from threadloom.operators.trees import comment_depth, walk_sql
-from threadloom.sources.tables import read_current_posts, read_posts, read_unique_comments
+from threadloom.sources.tables import read_comments, read_current_posts, read_posts, read_unique_comments
 
 DELETED = "[deleted]"
 # Keywords of the example keyword facets.
@@ -383,7 +384,9 @@ def facet_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_facets_job(spark: SparkSession, folder: str) -> DataFrame:
-    return keyword_facets(*_tables(spark, folder))
+    # Copies of a comment are equal, so bodies without a keyword go before copies collapse.
+    hits = read_comments(spark, folder).where(mentions_any([F.col("body")], FACET_KEYWORDS))
+    return keyword_facets(read_current_posts(spark, folder), unique_comments(hits))
 
 
 def comment_facets_job(spark: SparkSession, folder: str) -> DataFrame:

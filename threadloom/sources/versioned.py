@@ -1,29 +1,32 @@
 """Keyed tables updated by merge, stored as versioned parquet snapshots.
 
-A table is one parquet dataset partitioned by ``version``; every merge appends the
-next version as a new partition. Spark's commit protocol publishes a partition only
-when all its tasks have finished, so a merge that dies midway leaves the previous
-version readable, and readers filter on the newest version number (pruning the rest
-at planning time). Old versions can be expired by the owner of the folder.
+Every merge writes the whole next version to a folder of its own and then names that
+folder in the table's list of complete versions. Readers follow the newest entry of the
+list, so a merge that dies midway leaves the version before it in force, and the files
+that it wrote are never read. Old versions can be expired by the owner of the folder.
 """
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators.dedup import latest_by_key
 
+COMPLETE = "complete"
+
 
 def read_newest(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """The newest version of the table at ``path`` and its number (-1 when none)."""
+    """The newest complete version of the table at ``path`` and its number (-1 when none)."""
     try:
-        stored = spark.read.parquet(path)
+        complete = spark.read.schema("version long, rows string").parquet(f"{path}/{COMPLETE}")
     except AnalysisException:
         return None, -1
-    newest = stored.agg(F.max("version")).first()[0]
+    newest = complete.agg(F.max(F.struct("version", "rows")).alias("newest")).first()["newest"]
     if newest is None:
         return None, -1
-    return stored.where(F.col("version") == F.lit(newest)).drop("version"), newest
+    return spark.read.parquet(f"{path}/{newest['rows']}"), newest["version"]
 
 
 def merge_latest(
@@ -40,7 +43,10 @@ def merge_latest(
     tagged = batch.withColumn("_stored", F.lit(0))
     if current is not None:
         tagged = current.select(*columns).withColumn("_stored", F.lit(1)).unionByName(tagged)
-    merged = latest_by_key(tagged, key, [*order, "_stored"]).select(*columns)
-    version = newest + 1
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == F.lit(version)).select(*columns)
+    rows = f"version-{newest + 1}-{uuid.uuid4().hex[:12]}"
+    latest_by_key(tagged, key, [*order, "_stored"]).select(*columns).write.parquet(f"{path}/{rows}")
+    # One row in one file: the version becomes complete at once or not at all.
+    spark.range(1).select(F.lit(newest + 1).cast("long").alias("version"), F.lit(rows).alias("rows")).coalesce(
+        1
+    ).write.mode("append").parquet(f"{path}/{COMPLETE}")
+    return spark.read.parquet(f"{path}/{rows}").select(*columns)
