@@ -26,10 +26,29 @@ def _cleaned(texts):
             for t in _templates(line):
                 having[t].append(i)
     recurring = {t: min(ids) for t, ids in having.items() if len(set(ids)) > 1 and (len(t) >= 8 or len(ids) >= 5)}
-    return {
+    return _without_passages({
         i: text and "\n".join(x for x in text.split("\n") if all(recurring.get(t, i) == i for t in _templates(x)))
         for i, text in texts.items()
-    }
+    })
+
+
+def _without_passages(texts):
+    first, words = {}, {i: list(re.finditer(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")) for i, text in texts.items()}
+    runs = {i: [tuple(w[0].lower() for w in found[k : k + 51]) for k in range(len(found) - 50)] for i, found in words.items()}
+    for i in sorted(texts):
+        for run in runs[i]:
+            first.setdefault(run, i)
+    out = dict(texts)
+    for i, text in texts.items():
+        gone = set()
+        for k, run in enumerate(runs[i]):
+            if first[run] < i:
+                last, after = words[i][k + 50].end(), words[i][k + 51].start() if k + 51 < len(words[i]) else len(text)
+                marks = re.compile(r"[^\x00-\x20]* ?").match(text, last).end()
+                gone.update(range(words[i][k].start(), marks if marks <= after else last))
+        if gone:
+            out[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+    return out
 
 
 def test_documents(spark, sf_dir):
@@ -55,6 +74,18 @@ def test_variable_fields(table, words):
     assert drop_recurring_lines(docs.where("doc_id > 99")).count() == 0
 
 
+def test_passages_inside_differing_lines(table, words):
+    passage = words(1, 51, per_line=99)
+    texts = {i: f"{words(10 + i, 9 + i)} {passage}. {words(20 + i, 30)}" for i in range(3)}
+    # The same words with other line breaks, in capitals, and one word too few.
+    texts |= {3: "É " + passage.replace(" ", "\n", 9) + " end", 4: f"İ {passage.upper()}", 5: "so " + passage.rsplit(" ", 1)[0] + " ends"}
+    docs = table(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert found == _cleaned(texts)
+    assert found[0] == texts[0] and found[1] == f"{words(11, 10)} {words(21, 30)}" and found[5] == texts[5]
+    assert found[3] == "É end" and found[4] == "İ "
+
+
 def test_odd_table(spark):
     docs = read(spark, f"{data_root()}/odd", "documents")
     assert documents_without_recurring_lines(spark, f"{data_root()}/odd").count() == docs.count()

@@ -15,7 +15,7 @@ SLAB_BYTES = 1 << 20
 HASH_BITS = 48
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
-_WORD_BYTE = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+WORD_BYTE = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,6 +68,15 @@ def hashed_words(
     return np.searchsorted(edges, start, "right") - 1, start, end, word
 
 
+def runs_of_words(word: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive words, whatever text they belong to."""
+    n = len(word)
+    if n < size:
+        return np.zeros(0, dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(word * _powers(_BASE, n), dtype=np.uint64))
+    return mix((sums[size:] - sums[:-size]) * _powers(pow(_BASE, -1, 1 << 64), n)[: n - size + 1])
+
+
 def weighted_shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct shingles of each text, a slab of texts at a time.
 
@@ -76,7 +85,7 @@ def weighted_shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, int, n
     ``words`` words has one shingle, all of it; one without a word has none.
     """
     for first, end, data, edges in slabs(pc.utf8_lower(pc.fill_null(texts, ""))):
-        owner, _, _, word = hashed_words(data, edges, _WORD_BYTE)
+        owner, _, _, word = hashed_words(data, edges, WORD_BYTE)
         # Shingle i starts at word i; words beyond the end of its text add nothing.
         many = len(word)
         total = np.zeros(many, dtype=np.uint64)
