@@ -102,6 +102,17 @@ def test_pairs_among_many_texts_with_a_common_passage(table, words):
     assert found == _classes(texts) == {i: i % 100 for i in texts}
 
 
+def test_every_pair_among_many_texts_that_are_almost_near(table, words):
+    common, texts = words(7, 304), {}
+    for i in range(0, 1200, 2):  # two copies are 0.84 alike, all others just under 0.8
+        shared = " ".join(f"s{i}n{n}" for n in range(10))
+        texts |= {k: f"{common} {shared} " + " ".join(f"o{k}n{n}" for n in range(28)) for k in (i, i + 1)}
+    sets = {i: _shingles(texts[i]) for i in (0, 1, 2)}
+    assert len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1]) and len(sets[0] & sets[2]) < 0.8 * len(sets[0] | sets[2])
+    docs = table(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {i: i - i % 2 for i in texts}
+
+
 def test_odd_table(spark):
     docs = read(spark, f"{data_root()}/odd", "documents")
     assert document_classes(spark, f"{data_root()}/odd").count() == docs.count()

@@ -9,8 +9,9 @@ Texts that agree on a band of registers are candidates; their shingle sets are t
 compared exactly. Equal texts are one candidate from the start. In each band bucket
 every member is compared with a few leaders, not with all members, and this repeats
 between the classes found so far, with new leaders, until no bucket joins two of them.
-Texts of buckets that still hold more classes than leaders are then dealt by longer
-bands, which separate texts of lower similarity, and compared in the same way.
+Texts of buckets where some members of different classes were not compared are then
+joined exactly: two texts as alike as asked for share one of their rarest shingles, early
+enough in both that the shingles after it can still suffice.
 """
 
 from collections.abc import Iterator
@@ -27,8 +28,6 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 6
-FINE_BANDS = 64
-FINE_ROWS = 12
 LEADERS = 4
 
 
@@ -179,19 +178,53 @@ def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     )
 
 
+def _near(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets are at least ``similarity`` alike."""
+    common = F.size(F.array_intersect("left", "right"))
+    near = (
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+        .where(common >= similarity * (F.size("left") + F.size("right") - common))
+        .select("a", "b")
+    )
+    return stored(near, "near-pairs")
+
+
+def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame | None, similarity: float) -> DataFrame:
+    """Every pair (a, b) of ``sets`` in different components that can be ``similarity`` alike.
+
+    Each text's shingles are put in one order, rarest first. What two texts have in common
+    begins with the first shingle they share, so it is no more than what follows in either.
+    """
+    shingles = sets.select(F.col("doc_id").alias("node"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ordered = shingles.join(counts, "shingle").groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("ordered")
+    )
+    size = F.size("ordered")
+    early = _in_components(
+        ordered.select("node", size.alias("size"), F.posexplode(F.slice("ordered", F.lit(1), size - F.ceil(similarity * size - 1e-6).cast("int") + 1)))
+        .where("col.texts > 1")
+        .select("node", "size", (F.col("size") - F.col("pos")).alias("rest"), F.col("col.shingle").alias("shingle")),
+        labels,
+    )
+    early = stored(early.select("node", "component", "size", "rest", "shingle"), "rare-shingles")
+    mixed = early.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    early = early.join(mixed.select("shingle"), "shingle", "left_semi")
+    left, right = early.alias("x"), early.alias("y")
+    least = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    return (
+        left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+                  & (F.col("x.component") != F.col("y.component")) & (F.least("x.rest", "y.rest") >= least))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    )
+
+
 def _linked(members: DataFrame, sets: DataFrame, labels: DataFrame | None, similarity: float) -> DataFrame | None:
     """``labels`` after comparing within buckets until no comparison joins two components."""
-    common = F.size(F.array_intersect("left", "right"))
     turn = 0
     while True:
-        links = stored(
-            _candidates(members, labels, turn)
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .where(common >= similarity * (F.size("left") + F.size("right") - common))
-            .select("a", "b"),
-            "near-pairs",
-        )
+        links = _near(_candidates(members, labels, turn), sets, similarity)
         if links.isEmpty():
             return labels
         labels = _merged(labels, links)
@@ -217,15 +250,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, word
 
     sets = stored(shingle_sets(texts_of(members), words).dropDuplicates(["doc_id"]), "shingle-sets")
     labels = _linked(members, sets, None, similarity)
-    # Buckets with more components than leaders are dealt again into finer ones.
-    crowded = (
-        _in_components(members, labels).select("band", "key", "component").distinct()
-        .groupBy("band", "key").count().where(F.col("count") > LEADERS)
+    # A bucket is done if it has one component, or a leader for each of its members.
+    open_buckets = (
+        _in_components(members, labels).groupBy("band", "key")
+        .agg(F.count("*").alias("many"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where((F.col("low") < F.col("high")) & (F.col("many") > LEADERS))
     )
-    rest = stored(members.join(crowded, ["band", "key"], "left_semi").select("node").distinct(), "crowded")
+    rest = stored(members.join(open_buckets, ["band", "key"], "left_semi").select(F.col("node").alias("doc_id")).distinct(), "crowded")
     if not rest.isEmpty():
-        finer = band_keys(texts_of(rest), FINE_BANDS, FINE_ROWS, words).dropDuplicates(["doc_id"])
-        labels = _linked(_bucket_members(finer.withColumnRenamed("doc_id", "node")), sets, labels, similarity)
+        left = sets.join(rest, "doc_id", "left_semi")
+        links = _near(_pairs_by_rare_shingles(left, labels, similarity), left, similarity)
+        if not links.isEmpty():
+            labels = _merged(labels, links)
     nodes = copies.select("digest", "node")
     if labels is not None:
         nodes = nodes.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
