@@ -11,12 +11,16 @@ from threadloom.llm.tables import read
 
 
 def _templates(line):
-    tokens = tuple("<*>" if re.search("[0-9]", t) else t for t in re.findall(r"[^\x00-\x20]+", line.lower()))
+    exact = tuple(re.findall(r"[^\x00-\x20]+", line.lower()))
+    tokens = tuple("<*>" if re.search("[0-9]", t) else t for t in exact)
     if len(tokens) < 3:
         return []
     if len(tokens) < 8:
-        return [tokens]
-    return [tuple("<*>" if i >= 3 and i % 2 == k else t for i, t in enumerate(tokens)) + (k,) for k in range(2)]
+        found = [tokens]
+    else:
+        found = [tuple("<*>" if i >= 3 and i % 2 == k else t for i, t in enumerate(tokens)) for k in range(2)]
+    fixed = [sum(t != "<*>" for t in f) >= 0.4 * len(f) for f in found]
+    return [f + (k,) * (len(found) - 1) if enough else exact for k, (f, enough) in enumerate(zip(found, fixed))]
 
 
 def _cleaned(texts):
@@ -74,6 +78,14 @@ def test_variable_fields(table, words):
     assert drop_recurring_lines(docs.where("doc_id > 99")).count() == 0
 
 
+def test_rows_of_figures_are_compared_as_they_are(table):
+    rows = [" ".join(str(i * 31 + k) for k in range(9)) for i in range(4)]
+    texts = {i: f"{row}\nNorth {row}" for i, row in enumerate(rows)} | {9: rows[0]}
+    docs = table(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert found == _cleaned(texts) == texts | {9: ""}
+
+
 def test_passages_inside_differing_lines(table, words):
     passage = words(1, 51, per_line=99)
     texts = {i: f"{words(10 + i, 9 + i)} {passage}. {words(20 + i, 30)}" for i in range(3)}

@@ -2,7 +2,8 @@
 
 Lines are parsed like log messages by a tree of fixed depth: first by their number of
 tokens, then by their leading tokens. Below that, a template is a line with its
-variable fields left open. Tokens with a digit are always open. A longer line has two
+variable fields left open. Tokens with a digit are open if two tokens in five stay fixed
+words; other lines, such as rows of figures, are compared as they are. A longer line has two
 templates, each leaving every second token open, so two lines that differ in one field
 share the template in which it is open, whatever the field says.
 
@@ -28,6 +29,7 @@ STRIDE = 2
 LONG_LINE = 8
 SHORT_LINE = 3
 SHORT_LINE_COPIES = 5
+FIXED_SHARE = 0.4
 PASSAGE = 51
 SAMPLE = 26
 
@@ -124,12 +126,13 @@ def _line_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndar
     lines = len(edges) - 1
     owner, start, end, token = hashed_words(data, edges, _TOKEN_BYTE)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
-    token = np.where(digits[end] > digits[start], _OPEN, token)
+    number = digits[end] > digits[start]
     tokens = np.bincount(owner, minlength=lines)
     place = np.arange(len(owner)) - (np.cumsum(tokens) - tokens)[owner]
-    entry = mix(token + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    step = place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    entry, exact = mix(np.where(number, _OPEN, token) + step), mix(token + step)
 
-    def total(chosen: np.ndarray) -> np.ndarray:
+    def total(chosen: np.ndarray, entry: np.ndarray = entry) -> np.ndarray:
         sums = np.append(np.uint64(0), np.cumsum(np.where(chosen, entry, np.uint64(0)), dtype=np.uint64))
         ends = np.cumsum(tokens)
         return sums[ends] - sums[ends - tokens]
@@ -138,6 +141,10 @@ def _line_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndar
     rest = [total((place >= LEADING) & (place % STRIDE == k)) for k in range(STRIDE)]
     keys = [mix(leaf + mix(part + np.uint64(k + 1))) for k, part in enumerate(rest)]
     keys[0] = np.where(tokens < LONG_LINE, mix(leaf + mix(rest[0] + mix(rest[1]))), keys[0])
+    whole = mix(total(place >= 0, exact) ^ _OPEN)
+    for k in range(STRIDE):
+        kept = ~number & ((place < LEADING) | (place % STRIDE == k) | (tokens[owner] < LONG_LINE))
+        keys[k] = np.where(np.bincount(owner[kept], minlength=lines) >= FIXED_SHARE * tokens, keys[k], whole)
     return tokens, np.stack(keys, axis=1).view(np.int64)
 
 
