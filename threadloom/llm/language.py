@@ -71,8 +71,10 @@ def keep_identified(docs: DataFrame, model: ByteConvNet | None, min_score: float
     """The rows of ``docs`` whose text is in a language the model knows.
 
     Every column passes through unchanged. Rows with an undetermined language, or one
-    less probable than ``min_score``, go.
+    less probable than ``min_score``, go. Without a model every text with a letter stays.
     """
+    if model is None:
+        return docs.where(F.col("text").rlike(LETTER))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
