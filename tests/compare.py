@@ -4,7 +4,7 @@ import datetime
 import math
 from collections import Counter
 
-from conftest import duck
+from local_tables import duck
 
 
 def _norm(v):

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 from compare import assert_same
-from conftest import duck
+from local_tables import duck
 
 from threadloom.plans import activity, quality
 from threadloom.sources.versioned import merge_latest, read_newest

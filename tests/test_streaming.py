@@ -32,7 +32,7 @@ def test_stream_equals_batch(spark, request, folder_fixture, job, sql, cols):
 
 @pytest.mark.parametrize("folder_fixture", ["sf_dir", "odd_dir"])
 def test_dedup_stream_emits_each_id_once_from_a_real_row(spark, request, folder_fixture):
-    from conftest import duck
+    from local_tables import duck
 
     folder = request.getfixturevalue(folder_fixture)
     got = live.dedup_stream(spark, folder).collect()
