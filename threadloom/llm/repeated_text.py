@@ -179,10 +179,10 @@ def _runs_of_batch(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     stands[order], recurs[order] = first, many
     return pa.RecordBatch.from_arrays(
         [
-            batch.column("id").take(pa.array(text)), batch.column("version").take(pa.array(text)), pa.array(start, pa.int32()),
-            pa.array(n, pa.int32()), pa.array(key, pa.int64()), pa.array(recurs | again.astype(bool)), pa.array(stands),
+            batch.column("id").take(pa.array(text)), pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(key, pa.int64()),
+            pa.array(recurs | again.astype(bool)), pa.array(stands),
         ],
-        ["id", "version", "start", "n", "key", "recurs", "stands"],
+        ["id", "start", "n", "key", "recurs", "stands"],
     )
 
 
@@ -190,18 +190,17 @@ def _pieces_of_batch(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The text of each run in a batch; null if it stood earlier in the batch."""
     ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
     texts, runs = batch.column("text").cast(pa.binary()), batch.column("runs")
-    seen: set[bytes] = set()
-    last, out = None, []
+    seen: dict[bytes, tuple[int, int, int]] = {}
+    out = []
     for row in np.lexsort((versions, ids)).tolist():
-        if last == (ids[row], versions[row]):
-            continue  # A repeated row; its document has been cut already.
-        last = (ids[row], versions[row])
         text = texts[row].as_py()
-        for run in sorted(runs[row].as_py(), key=lambda r: r["start"]):
-            piece = text[run["start"] : run["start"] + run["n"] + length - 1]
-            copy = piece in seen
-            seen.add(piece)
-            out.append((*last, run["start"], run["n"], run["key"], None if copy else piece))
+        for start, n, key in sorted({(r["start"], r["n"], r["key"]) for r in runs[row].as_py()}):
+            # Runs of another text with this id may reach beyond the end.
+            n = min(n, len(text) - length + 1 - start)
+            if n > 0:
+                piece, place = text[start : start + n + length - 1], (int(ids[row]), int(versions[row]), start)
+                copy = seen.setdefault(piece, place) != place
+                out.append((*place, n, key, None if copy else piece))
     columns = list(zip(*out)) or [()] * 6
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays(
@@ -209,17 +208,24 @@ def _pieces_of_batch(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     )
 
 
-def _repeats(rows: pa.Table, length: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Byte ranges covered by repeated strings, and which rows hold a string not seen before.
-
-    ``rows`` are pieces in order of their place in the corpus within each key.
-    """
+def _repeats(rows: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
+    """Byte ranges covered by repeated strings, and the rows that hold a string not seen before."""
+    rows = rows.sort_by([("id", "ascending"), ("version", "ascending"), ("start", "ascending")])
     first = repeated_strings(rows.column("piece").to_pylist(), length)
     start, n = rows.column("start").to_numpy().astype(np.int64), rows.column("n").to_numpy().astype(np.int64)
     begin = np.append(0, np.cumsum(n + length))[:-1]
     row = np.repeat(np.arange(len(n)), n)
     since = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
     again = first[begin[row] + since] != begin[row] + since
+    # A text may be cut around one place twice, which makes no repeat.
+    seen = np.flatnonzero(again)
+    origin = first[begin[row[seen]] + since[seen]]
+    other = np.searchsorted(begin, origin, "right") - 1
+    same = start[other] + origin - begin[other] == start[row[seen]] + since[seen]
+    for column in ("id", "version"):
+        value = rows.column(column).to_numpy()
+        same &= value[other] == value[row[seen]]
+    again[seen[same]] = False
     joined = again[1:] & again[:-1] & (row[1:] == row[:-1])
     opens, closes = np.flatnonzero(again & ~np.append(False, joined)[: len(again)]), np.flatnonzero(again & ~np.append(joined, False)[: len(again)])
     at = row[opens]
@@ -230,7 +236,7 @@ def _repeats(rows: pa.Table, length: int) -> tuple[pa.RecordBatch, np.ndarray]:
         ],
         RANGE,
     )
-    return ranges, np.bincount(row[~again], minlength=len(n)) > 0
+    return ranges, rows.filter(pa.array(np.bincount(row[~again], minlength=len(n)) > 0))
 
 
 def _compare_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -244,10 +250,7 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             yield from copies.select(RANGE[:3]).append_column("stop", pa.array(stop, pa.int32())).combine_chunks().to_batches()
         table = table.filter(table.column("piece").is_valid())
         table = table if held is None else pa.concat_tables([held, table])
-        # A repeated row of the corpus gives its pieces again, right behind the first ones.
-        place = np.array([table.column(c).to_numpy() for c in ("key", "id", "version", "start")])
-        new = np.append(True, (place[:, 1:] != place[:, :-1]).any(0))[: place.shape[1]]
-        table, key = table.filter(pa.array(new)), place[0][new]
+        key = table.column("key").to_numpy()
         ends = np.append(0, np.cumsum(table.column("n").to_numpy().astype(np.int64) + length))
         edges = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)]), len(key))
         at = 0
@@ -259,9 +262,8 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         held = table.slice(at)
         if ends[-1] - ends[at] >= HELD_BYTES:
             # Of a key that many texts have, only strings not seen before are held on to.
-            ranges, new = _repeats(held, length)
+            ranges, held = _repeats(held, length)
             yield ranges
-            held = held.filter(pa.array(new))
     if held is not None and held.num_rows:
         yield _repeats(held, length)[0]
 
@@ -296,23 +298,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans (separate stretches removed) and kept, the
     bytes left, which may end within a character. ``length`` is a multiple of 25.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select(
-        "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"), "text"
+    # Both joins below use these columns and this key, so texts are shuffled once.
+    texts = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text")
     )
-    runs = texts.select("id", "version", "text").mapInArrow(
+    version = F.xxhash64("text").alias("version")
+    runs = texts.mapInArrow(
         lambda batches: (_runs_of_batch(b, length) for b in batches),
-        "id long, version long, start int, n int, key long, recurs boolean, stands boolean",
+        "id long, start int, n int, key long, recurs boolean, stands boolean",
     )
     # Only one run of a key and batch is compared by key; the rest are dealt out evenly.
     met = Window.partitionBy(F.when(F.col("stands"), F.col("key")).otherwise(F.xxhash64("id", "start"))).orderBy("stands")
     found = (
         runs.withColumn("met", F.lag("key").over(met).isNotNull() | F.lead("key").over(met).isNotNull())
         .where("recurs or met")
-        .groupBy("id", "version")
+        .groupBy("id")
         .agg(F.collect_list(F.struct("start", "n", "key")).alias("runs"))
     )
-    pieces = texts.join(found, ["id", "version"]).select("id", "version", "text", "runs").mapInArrow(
+    pieces = texts.join(found, "id").select("id", version, "text", "runs").mapInArrow(
         lambda batches: (_pieces_of_batch(b, length) for b in batches),
         "id long, version long, start int, n int, key long, piece binary",
     )
@@ -321,10 +324,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         dealt.repartition("key")
         .sortWithinPartitions("key", "id", "version", "start")
         .mapInArrow(lambda batches: _compare_pieces(batches, length), "id long, version long, start int, stop int")
-        .groupBy("id", "version")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("version", "start", "stop")).alias("ranges"))
     )
-    return texts.join(ranges, ["id", "version"], "left").select("doc_id", "text", "ranges").mapInArrow(
+    own = F.filter("ranges", lambda r: r["version"] == F.xxhash64("text")).alias("ranges")
+    return texts.join(ranges, "id", "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", own).mapInArrow(
         lambda batches: map(_cut_batch, batches), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
