@@ -24,13 +24,17 @@ from threadloom.llm.tables import read
 
 LENGTH = 100
 GRAM = 24
-BLOCK = 25
+BLOCK = 50
 SHARDS = 4
 # Sorting is fastest while a slab's arrays stay in a core's cache.
 SLAB_BYTES = 1 << 17
 HELD_BYTES = 1 << 22
 # A run of strings with one key is cut beyond this many, so that no piece is long.
 LONGEST_RUN = 4096
+# A run's start and number of strings share one integer, and keys have 48 bits, as there
+# is a run for every forty bytes of text to shuffle.
+RUN_BITS = 13
+KEY_SHIFT = np.uint64(16)
 NO_ID = -(1 << 63)
 RANGE = ["id", "version", "start", "stop"]
 
@@ -44,7 +48,8 @@ def keyed_runs(data: np.ndarray, edges: np.ndarray, length: int, gram: int) -> t
     """
     if len(data) < length:
         return (*(np.zeros(0, np.int64),) * 4, np.zeros(0, bool))
-    grams = runs_of_words(data.astype(np.uint64) + np.uint64(1), gram).view(np.int64)
+    grams = runs_of_words(data.astype(np.uint64) + np.uint64(1), gram)
+    grams = (grams >> KEY_SHIFT).view(np.int64)
     many, key, size = length - gram + 1, grams, 1
     while size < many:
         step = min(size, many - size)
@@ -179,10 +184,10 @@ def _runs_of_batch(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     stands[order], recurs[order] = first, many
     return pa.RecordBatch.from_arrays(
         [
-            batch.column("id").take(pa.array(text)), pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(key, pa.int64()),
-            pa.array(recurs | again.astype(bool)), pa.array(stands),
+            batch.column("id").take(pa.array(text)), pa.array(key, pa.int64()),
+            pa.array((start << RUN_BITS | n) << 2 | (recurs | again.astype(bool)) << 1 | stands, pa.int64()),
         ],
-        ["id", "start", "n", "key", "recurs", "stands"],
+        ["id", "key", "run"],
     )
 
 
@@ -194,17 +199,18 @@ def _pieces_of_batch(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     out = []
     for row in np.lexsort((versions, ids)).tolist():
         text = texts[row].as_py()
-        for start, n, key in sorted({(r["start"], r["n"], r["key"]) for r in runs[row].as_py()}):
+        for run, key in sorted({(r["run"], r["key"]) for r in runs[row].as_py()}):
+            start, n = run >> RUN_BITS, run & ((1 << RUN_BITS) - 1)
             # Runs of another text with this id may reach beyond the end.
             n = min(n, len(text) - length + 1 - start)
             if n > 0:
                 piece, place = text[start : start + n + length - 1], (int(ids[row]), int(versions[row]), start)
                 copy = seen.setdefault(piece, place) != place
-                out.append((*place, n, key, None if copy else piece))
-    columns = list(zip(*out)) or [()] * 6
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+                out.append((*place[:2], start << RUN_BITS | n, key, None if copy else piece))
+    columns = list(zip(*out)) or [()] * 5
+    kinds = [*(pa.int64(),) * 4, pa.binary()]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "version", "start", "n", "key", "piece"]
+        [pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "version", "run", "key", "piece"]
     )
 
 
@@ -212,7 +218,7 @@ def _repeats(rows: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
     """Byte ranges covered by repeated strings, and the rows that hold a string not seen before."""
     rows = rows.sort_by([("id", "ascending"), ("version", "ascending"), ("start", "ascending")])
     first = repeated_strings(rows.column("piece").to_pylist(), length)
-    start, n = rows.column("start").to_numpy().astype(np.int64), rows.column("n").to_numpy().astype(np.int64)
+    start, n = rows.column("start").to_numpy(), rows.column("n").to_numpy()
     begin = np.append(0, np.cumsum(n + length))[:-1]
     row = np.repeat(np.arange(len(n)), n)
     since = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
@@ -232,7 +238,7 @@ def _repeats(rows: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
     ranges = pa.RecordBatch.from_arrays(
         [
             rows.column("id").combine_chunks().take(pa.array(at)), rows.column("version").combine_chunks().take(pa.array(at)),
-            pa.array(start[at] + since[opens], pa.int32()), pa.array(start[at] + since[closes] + length, pa.int32()),
+            pa.array(start[at] + since[opens]), pa.array(start[at] + since[closes] + length),
         ],
         RANGE,
     )
@@ -243,15 +249,17 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
     """Find repeated strings in pieces sorted by key and place, some whole keys at a time."""
     held: pa.Table | None = None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        run = batch.column("run").to_numpy()
+        start, n = pa.array(run >> RUN_BITS), pa.array(run & ((1 << RUN_BITS) - 1))
+        table = pa.Table.from_batches([batch]).append_column("start", start).append_column("n", n)
         copies = table.filter(table.column("piece").is_null())
         if copies.num_rows:
             stop = copies.column("start").to_numpy() + copies.column("n").to_numpy() + length - 1
-            yield from copies.select(RANGE[:3]).append_column("stop", pa.array(stop, pa.int32())).combine_chunks().to_batches()
+            yield from copies.select(RANGE[:3]).append_column("stop", pa.array(stop)).combine_chunks().to_batches()
         table = table.filter(table.column("piece").is_valid())
         table = table if held is None else pa.concat_tables([held, table])
         key = table.column("key").to_numpy()
-        ends = np.append(0, np.cumsum(table.column("n").to_numpy().astype(np.int64) + length))
+        ends = np.append(0, np.cumsum(table.column("n").to_numpy() + length))
         edges = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)]), len(key))
         at = 0
         # The last key may go on in the next batch.
@@ -296,7 +304,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     is a repeat of another; rows that only share an id are told apart by their text.
 
     Returns doc_id, n_bytes, n_removed, n_spans (separate stretches removed) and kept, the
-    bytes left, which may end within a character. ``length`` is a multiple of 25.
+    bytes left, which may end within a character. ``length`` is a multiple of 50.
     """
     # Both joins below use these columns and this key, so texts are shuffled once.
     texts = docs.select(
@@ -305,25 +313,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     version = F.xxhash64("text").alias("version")
     runs = texts.mapInArrow(
         lambda batches: (_runs_of_batch(b, length) for b in batches),
-        "id long, start int, n int, key long, recurs boolean, stands boolean",
+        "id long, key long, run long",
     )
     # Only one run of a key and batch is compared by key; the rest are dealt out evenly.
-    met = Window.partitionBy(F.when(F.col("stands"), F.col("key")).otherwise(F.xxhash64("id", "start"))).orderBy("stands")
+    met = Window.partitionBy(F.when(F.expr("run & 1 = 1"), F.col("key")).otherwise(F.xxhash64("id", "run"))).orderBy("key")
     found = (
         runs.withColumn("met", F.lag("key").over(met).isNotNull() | F.lead("key").over(met).isNotNull())
-        .where("recurs or met")
+        .where("run & 2 = 2 or met")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "n", "key")).alias("runs"))
+        .agg(F.collect_list(F.struct(F.shiftright("run", 2).alias("run"), "key")).alias("runs"))
     )
     pieces = texts.join(found, "id").select("id", version, "text", "runs").mapInArrow(
         lambda batches: (_pieces_of_batch(b, length) for b in batches),
-        "id long, version long, start int, n int, key long, piece binary",
+        "id long, version long, run long, key long, piece binary",
     )
-    dealt = pieces.withColumn("key", F.when(F.col("piece").isNull(), F.xxhash64("id", "start")).otherwise(F.col("key")))
+    dealt = pieces.withColumn("key", F.when(F.col("piece").isNull(), F.xxhash64("id", "run")).otherwise(F.col("key")))
     ranges = (
         dealt.repartition("key")
-        .sortWithinPartitions("key", "id", "version", "start")
-        .mapInArrow(lambda batches: _compare_pieces(batches, length), "id long, version long, start int, stop int")
+        .sortWithinPartitions("key", "id", "version", "run")
+        .mapInArrow(lambda batches: _compare_pieces(batches, length), "id long, version long, start long, stop long")
         .groupBy("id")
         .agg(F.collect_list(F.struct("version", "start", "stop")).alias("ranges"))
     )
