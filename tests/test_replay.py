@@ -5,6 +5,7 @@ import time
 from compare import assert_same, spark_rows
 
 from threadloom.plans import backfill
+from threadloom.schemas import TABLES
 from threadloom.streaming import replay
 
 
@@ -61,3 +62,41 @@ def test_follow_backfill_equals_batch_backfill(spark, sf_dir, tmp_path):
     assert spark_rows(again) == spark_rows(rows)
     assert spark.read.parquet(f"{run}/topics").count() == n_published
     assert spark.read.text(f"{run}/text").count() == n_lines == n_published
+
+
+def _capture(spark, source, seen_utc, **changed):
+    """Lands one made-up capture of one post as a file of its own."""
+    post = {c: None for c in TABLES["posts"].names} | {
+        "id": "p1", "forum": "StockPicks", "title": "t", "num_comments": 9, "score": 1, "created_utc": 1.62e9, "seen_utc": seen_utc,
+    }
+    spark.createDataFrame([tuple((post | changed).values())], TABLES["posts"]).write.mode("append").parquet(f"{source}/posts.parquet")
+
+
+def test_posts_leave_and_come_back(spark, tmp_path):
+    source, run = str(tmp_path / "source"), str(tmp_path / "run")
+    comment = ("c1", "p1", None, "comment", 0, "ann", 1_620_000_100, 1, "hello")
+    spark.createDataFrame([comment], TABLES["comments"]).write.parquet(f"{source}/comments.parquet")
+
+    def follow():
+        rows = [r.title for r in replay.follow_backfill(spark, source, run).collect()]
+        return rows, spark.read.parquet(f"{run}/topics").count()
+
+    _capture(spark, source, 10)
+    assert follow() == (["t"], 1)
+    _capture(spark, source, 20, num_comments=1)
+    assert follow() == ([], 1)
+    _capture(spark, source, 15, title="older than the last")
+    assert follow() == ([], 1)
+    _capture(spark, source, 30)
+    assert follow() == (["t"], 2)
+    _capture(spark, source, 40, score=77)
+    assert follow() == (["t"], 2)
+    _capture(spark, source, 50, title="new")
+    # Following goes on from the same checkpoint and picks up files as they land.
+    query = replay.backfill_writer(spark, source, run).trigger(processingTime="1 second").start()
+    query.processAllAvailable()
+    _capture(spark, source, 60, title="newer")
+    query.processAllAvailable()
+    query.stop()
+    assert [r.title for r in replay.backfill_rows(spark, run).collect()] == ["newer"]
+    assert spark.read.parquet(f"{run}/topics").count() == 4

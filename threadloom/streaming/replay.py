@@ -4,25 +4,31 @@ Replay reads the captured message log as a stream from its first file, keeps the
 chosen topics and lands every message with the file sink; the sink's commit log and
 the checkpoint make a stopped-and-restarted replay land each message exactly once.
 
-The follow-on backfill lands new post captures per micro-batch and keeps the rows
-equal to a batch backfill of everything that has arrived: the kept posts are
-recomputed from the landed captures, and comment rows are recomputed only for posts
-that entered the kept set or changed. Each micro-batch keeps full snapshots of the
-kept posts and rows under its batch id and publishes only the rows it added; a
-retried batch rewrites exactly its own folders.
+The follow-on backfill takes in new post captures per micro-batch and keeps the rows
+equal to a batch backfill of everything that has arrived. It remembers the latest capture
+of every post, and computes comment rows only for posts that entered the kept set or
+changed. Rows are published when they are new, changed or back; a retried batch rewrites
+exactly its own output.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadloom.operators.dedup import latest_posts
-from threadloom.plans.backfill import BackfillRules, archive_line, archive_messages, kept_posts, rows_for_posts
-from threadloom.schemas import TABLES
+from threadloom.plans.backfill import (
+    KEPT_POST_COLUMNS,
+    BackfillRules,
+    archive_line,
+    archive_messages,
+    kept_posts,
+    rows_for_posts,
+)
+from threadloom.schemas import ARCHIVE_ROW_COLUMNS, TABLES
 from threadloom.session import run_folder
 from threadloom.sources.tables import read_comments, stream_table
 from threadloom.sources.topics import MESSAGE_COLUMNS
+from threadloom.sources.versioned import read_newest, write_version
 from threadloom.streaming.runner import drain
 
 # Topics replayed by the example replay: the four archive communities.
@@ -58,58 +64,37 @@ def replay_and_resume(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TABLES["topic_messages"]).parquet(f"{run}/table").select(*MESSAGE_COLUMNS)
 
 
-def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The newest ``batch=<n>`` snapshot under ``path`` with n < ``batch_id``, if any."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    earlier = stored.where(F.col("batch") < F.lit(batch_id))
-    newest = earlier.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return None
-    return earlier.where(F.col("batch") == F.lit(newest)).drop("batch")
+# What the backfill remembers of every post: the columns its rules and rows use.
+REMEMBERED = [*KEPT_POST_COLUMNS, "seen_utc"]
 
 
-def follow_backfill(
-    spark: SparkSession, folder: str, run: str, rules: BackfillRules = BackfillRules(),
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Drain post captures through the backfill rules and keep the rows current.
+def _follow_step(spark: SparkSession, folder: str, run: str, rules: BackfillRules):
+    """The work of one micro-batch of post captures, safe to repeat after a failure.
 
-    Each micro-batch recomputes the kept posts from the landed captures (one
-    aggregation on id and the per-community cap), compares them with the previous
-    batch's kept posts, and recomputes comment rows only for posts that entered the
-    set or changed; rows of unchanged posts carry over. Only those new rows are
-    published. Returns the newest snapshot of the backfill rows.
+    Three keyed tables are the state: the latest capture of every post, the posts kept
+    and the rows they give. Each has one complete version per batch, and a batch starts
+    from the versions before its own, so captures of earlier batches are never read again.
     """
     comments = read_comments(spark, folder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{run}/landed/batch={batch_id}")
-        landed = spark.read.parquet(f"{run}/landed").where(F.col("batch") <= F.lit(batch_id)).drop("batch")
-        kept_path = f"{run}/kept/batch={batch_id}"
-        kept_posts(latest_posts(landed), rules).write.mode("overwrite").parquet(kept_path)
-        kept = spark.read.parquet(kept_path)
-        kept_before = _snapshot_before(spark, f"{run}/kept", batch_id)
-        rows_before = _snapshot_before(spark, f"{run}/rows", batch_id)
-        if kept_before is None or rows_before is None:
-            fresh = rows_for_posts(kept, comments, rules)
-            rows = fresh
-        else:
-            entered = kept.subtract(kept_before.select(*kept.columns))
-            left = kept_before.select(*kept.columns).subtract(kept).select("id")
-            stale = left.unionByName(entered.select("id")).select(F.col("id").alias("post_id"))
-            fresh = rows_for_posts(entered, comments, rules)
-            rows = rows_before.join(stale, "post_id", "left_anti").unionByName(fresh)
-        target = f"{run}/rows/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(target)
-        stored = spark.read.parquet(target)
-        # The rows this batch added, read back from the stored snapshot.
-        if kept_before is None or rows_before is None:
-            new_rows = stored
-        else:
-            new_rows = stored.join(entered.select(F.col("id").alias("post_id")), "post_id", "left_semi")
+        def before(table: str, like: DataFrame) -> DataFrame:
+            stored, _ = read_newest(spark, f"{run}/{table}", batch_id)
+            return like.limit(0) if stored is None else stored.select(*like.columns)
+
+        captures = batch if rules.post_keywords else batch.select(*REMEMBERED)
+        posts = latest_posts(before("posts", captures).unionByName(captures))
+        posts = write_version(spark, f"{run}/posts", posts, batch_id)
+        kept = write_version(spark, f"{run}/kept", kept_posts(posts, rules), batch_id)
+        kept_before = before("kept", kept)
+        entered, left = kept.subtract(kept_before), kept_before.subtract(kept)
+        fresh = rows_for_posts(entered, comments, rules)
+        rows_before = before("rows", fresh)
+        stale = left.unionByName(entered).select(F.col("id").alias("post_id"))
+        rows = rows_before.join(stale, "post_id", "left_anti").select(*fresh.columns).unionByName(fresh)
+        stored = write_version(spark, f"{run}/rows", rows, batch_id)
+        # Published are rows that are new, changed or back.
+        new_rows = stored.subtract(rows_before)
         (
             archive_messages(new_rows).select("key", "value", F.current_timestamp().alias("published_at"), "topic")
             .write.mode("overwrite").partitionBy("topic").parquet(f"{run}/topics/batch={batch_id}")
@@ -118,13 +103,51 @@ def follow_backfill(
             f"{run}/text/batch={batch_id}"
         )
 
+    return step
+
+
+def backfill_writer(
+    spark: SparkSession, folder: str, run: str, rules: BackfillRules = BackfillRules(),
+    max_files_per_trigger: int | None = None,
+) -> DataStreamWriter:
+    """The stream of post captures through the backfill rules into ``run``.
+
+    Start it with the ``availableNow`` trigger to drain what has landed, or with a
+    processing time to keep following; both continue from the same checkpoint.
+    """
     posts = stream_table(spark, folder, "posts", max_files_per_trigger)
-    drain(posts.writeStream.foreachBatch(step).option("checkpointLocation", f"{run}/checkpoint"))
-    return _snapshot_before(spark, f"{run}/rows", 1 << 62)
+    return posts.writeStream.foreachBatch(_follow_step(spark, folder, run, rules)).option(
+        "checkpointLocation", f"{run}/checkpoint"
+    )
+
+
+def backfill_rows(spark: SparkSession, run: str) -> DataFrame:
+    """The rows that the backfill in ``run`` holds now, also if there are none."""
+    rows, _ = read_newest(spark, f"{run}/rows")
+    if rows is None:
+        raise ValueError(f"no batch has been completed in {run}")
+    return rows.select(*ARCHIVE_ROW_COLUMNS)
+
+
+def follow_backfill(
+    spark: SparkSession, folder: str, run: str, rules: BackfillRules = BackfillRules(),
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Take in all captures that have landed since the last call; returns the current rows."""
+    drain(backfill_writer(spark, folder, run, rules, max_files_per_trigger))
+    return backfill_rows(spark, run)
 
 
 def backfill_then_follow(spark: SparkSession, folder: str) -> DataFrame:
-    return follow_backfill(spark, folder, run_folder(spark, "backfill-follow"))
+    """Drain history, then follow on the same checkpoint until no capture is waiting."""
+    run = run_folder(spark, "backfill-follow")
+    follow_backfill(spark, folder, run)
+    query = backfill_writer(spark, folder, run).trigger(processingTime="10 seconds").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return backfill_rows(spark, run)
 
 
 # Reference form of the replay: the subscribed messages, each once.
