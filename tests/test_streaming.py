@@ -3,6 +3,9 @@
 import pytest
 from compare import duck_rows, spark_rows
 
+from threadloom.plans import backfill
+from threadloom.schemas import TABLES
+from threadloom.session import checkpoint_root
 from threadloom.streaming import live
 
 
@@ -52,3 +55,24 @@ def test_live_feed_restart_adds_nothing(spark, sf_dir, tmp_path):
     assert first == again > 0
     lines = spark.read.text(f"{run}/text").count()
     assert lines == first
+
+
+def test_comments_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
+    source, run = str(tmp_path / "source"), str(tmp_path / "run")
+
+    def land(ids, created_utc):
+        rows = [(i, "p", None, "comment", 0, "ann", created_utc, 1, "made up") for i in ids]
+        spark.createDataFrame(rows, TABLES["comments"]).coalesce(1).write.mode("append").parquet(f"{source}/comments.parquet")
+        return {r.window_start.hour: r.n for r in live.count_hours(spark, source, run).collect()}
+
+    assert land("abc", 36_000) == {10: 3}
+    assert land("bcd", 36_000) == {10: 4}
+    assert land("efghi", 3_600) == {10: 4}
+    assert land("j", 39_700) == {10: 4, 11: 1}
+    assert spark.read.parquet(f"{run}/late").groupBy().sum().first()[0] == 5
+
+
+def test_text_of_a_rerun_is_appended(spark, small_dir):
+    first, second = (backfill.appended_text(spark, small_dir).count() for _ in range(2))
+    everything = spark.read.text(f"{checkpoint_root(spark)}/threadloom/appended-text")
+    assert first == second > 0 and everything.count() % first == 0 and everything.select("run").distinct().count() >= 2

@@ -35,7 +35,7 @@ from threadloom.functions.text import mentions_any
 from threadloom.operators.ordinal import first_k_within
 from threadloom.operators.records import archive_comment_row, prefixed
 from threadloom.schemas import ARCHIVE_ROW_COLUMNS
-from threadloom.session import run_folder
+from threadloom.session import checkpoint_root, run_folder
 from threadloom.operators.dedup import unique_comments
 from threadloom.sources.tables import read_comments, read_current_posts, read_unique_comments
 from threadloom.sources.text import append_lines, read_lines
@@ -204,12 +204,17 @@ def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def appended_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text lines of a backfill run, read back and matched to their rows."""
-    output = backfill_job(spark, folder)
-    rows = spark.read.parquet(output.rows)
+    """Append the backfill's lines to one text output that all runs share.
+
+    Returns this run's lines, read back and matched to their rows.
+    """
+    out = run_folder(spark, "append-text")
+    archive_rows(read_current_posts(spark, folder), read_comments(spark, folder)).write.parquet(out)
+    rows = spark.read.parquet(out)
+    text, run = f"{checkpoint_root(spark)}/threadloom/appended-text", out.rsplit("/", 1)[1]
+    append_lines(rows, archive_line(rows), text, run)
     expected = rows.select("comment_id", archive_line(rows).alias("line"))
-    lines = read_lines(spark, output.text)
-    return lines.join(expected, "line", "inner").select("comment_id", "line")
+    return read_lines(spark, text, run).join(expected, "line", "inner").select("comment_id", "line")
 
 
 def encoded_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,9 +225,9 @@ def encoded_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_posts_job(spark: SparkSession, folder: str) -> DataFrame:
     """community, id, slot of the posts the default backfill keeps."""
-    return first_posts_per_community(read_current_posts(spark, folder)).select(
-        "community", "id", "slot"
-    )
+    # The ranking stores its rows, so only the columns that the rules use take part.
+    posts = read_current_posts(spark, folder).select("id", "forum", "author", "num_comments", "created_utc")
+    return first_posts_per_community(posts).select("community", "id", "slot")
 
 
 def first_comments_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,37 +230,35 @@ def follow_comments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table").select(*LIVE_ROW_COLUMNS)
 
 
-def hourly_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Comments per UTC hour, counted on the comment stream with a one-hour watermark.
+def count_hours(spark: SparkSession, folder: str, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count the comments that have landed since the last call; returns the totals per UTC hour.
 
-    Each micro-batch emits the windows it changed (update mode); they are merged into
-    a table keyed by window start, the newest batch winning. Late rows are counted.
+    Removing repeated ids is the only stateful step, so the watermark that drops late rows
+    is the one they are counted against. Each micro-batch stores its new comments per
+    hour, and totals are their sums. Late rows are counted in ``run``/late.
     """
-    run = run_folder(spark, "hourly-comments")
-    counts = (
-        stream_table(spark, folder, "comments")
+    comments = (
+        stream_table(spark, folder, "comments", max_files_per_trigger)
         .where((F.col("kind") == "comment") & F.col("created_utc").isNotNull())
-        .withColumn("event_time", F.timestamp_seconds("created_utc"))
+        .select("id", F.timestamp_seconds("created_utc").alias("event_time"))
         .withWatermark("event_time", LATE_DELAY)
         .dropDuplicates(["id", "event_time"])
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias("window_start"), "n")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, f"{run}/table", batch.withColumn("batch_id", F.lit(batch_id)),
-                     ["window_start"], ["batch_id"])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(F.count("*").alias("n")).write.mode(
+            "overwrite"
+        ).parquet(f"{run}/counts/batch={batch_id}")
 
-    late = drain_counting_late(
-        counts.writeStream.outputMode("update").foreachBatch(merge).option(
-            "checkpointLocation", f"{run}/checkpoint"
-        )
-    )
-    spark.createDataFrame([(late,)], "dropped_late long").write.mode(
-        "overwrite"
-    ).parquet(f"{run}/late")
-    return _newest(spark, f"{run}/table").select("window_start", "n")
+    late = drain_counting_late(comments.writeStream.foreachBatch(add).option("checkpointLocation", f"{run}/checkpoint"))
+    spark.createDataFrame([(late,)], "dropped_late long").write.mode("append").parquet(f"{run}/late")
+    counts = spark.read.schema("window_start timestamp, n long").parquet(f"{run}/counts")
+    return counts.groupBy("window_start").agg(F.sum("n").alias("n"))
+
+
+def hourly_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments per UTC hour, counted on the comment stream with a one-hour watermark."""
+    return count_hours(spark, folder, run_folder(spark, "hourly-comments"))
 
 
 def live_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
