@@ -13,14 +13,16 @@ from threadloom.llm.tables import read
 def _templates(line):
     exact = tuple(re.findall(r"[^\x00-\x20]+", line.lower()))
     tokens = tuple("<*>" if re.search("[0-9]", t) else t for t in exact)
-    if len(tokens) < 3:
+    if not tokens:
         return []
+    size = max(len(tokens), len(re.findall("[\u3000-\udfff]", line)) // 3)
+    need = 2 if size >= 8 else 5 if size >= 3 else 20
     if len(tokens) < 8:
         found = [tokens]
     else:
         found = [tuple("<*>" if i >= 3 and i % 2 == k else t for i, t in enumerate(tokens)) for k in range(2)]
     fixed = [sum(t != "<*>" for t in f) >= 0.4 * len(f) for f in found]
-    return [f + (k,) * (len(found) - 1) if enough else exact for k, (f, enough) in enumerate(zip(found, fixed))]
+    return [(need, f + (k,) * (len(found) - 1) if enough else exact) for k, (f, enough) in enumerate(zip(found, fixed))]
 
 
 def _cleaned(texts):
@@ -29,11 +31,12 @@ def _cleaned(texts):
         for line in (text or "").split("\n"):
             for t in _templates(line):
                 having[t].append(i)
-    recurring = {t: min(ids) for t, ids in having.items() if len(set(ids)) > 1 and (len(t) >= 8 or len(ids) >= 5)}
-    return _without_passages({
-        i: text and "\n".join(x for x in text.split("\n") if all(recurring.get(t, i) == i for t in _templates(x)))
-        for i, text in texts.items()
+    recurring = {t: min(ids) for t, ids in having.items() if len(set(ids)) > 1 and len(ids) >= t[0]}
+    goes = lambda i, line, tiny: any(recurring.get(t, i) != i and (t[0] == 20) == tiny for t in _templates(line))
+    left = _without_passages({
+        i: text and "\n".join(x for x in text.split("\n") if not goes(i, x, False)) for i, text in texts.items()
     })
+    return {i: text and "\n".join(x for x in text.split("\n") if not goes(i, x, True)) for i, text in left.items()}
 
 
 def _without_passages(texts):
@@ -101,3 +104,14 @@ def test_passages_inside_differing_lines(table, words):
 def test_odd_table(spark):
     docs = read(spark, f"{data_root()}/odd", "documents")
     assert documents_without_recurring_lines(spark, f"{data_root()}/odd").count() == docs.count()
+
+
+def test_short_lines_and_scripts_without_spaces(table):
+    # Made-up texts: a menu word in thirty documents, another in five, a Japanese notice in two.
+    notice = "この記事は会員の方だけがご覧になれますのでログインしてください"
+    texts = [f"own words of number {'abcdefghijklmnopqrstuvwxyzäöüß'[i]}\nShare." + ("\nRare." if i < 5 else "") + (f"\n{notice}" if i < 2 else "") for i in range(30)]
+    docs = table([(i or None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert "Share." in left[None] and notice in left[None]
+    assert not any("Share." in t or notice in t for i, t in left.items() if i)
+    assert sum("Rare." in t for t in left.values()) == 5

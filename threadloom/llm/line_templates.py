@@ -28,13 +28,19 @@ LEADING = 3
 STRIDE = 2
 LONG_LINE = 8
 SHORT_LINE = 3
-SHORT_LINE_COPIES = 5
+# How often a line must occur, by its size: long, short, and under three tokens.
+COPIES, SHORT_LINE_COPIES, TINY_LINE_COPIES = 2, 5, 20
+# Scripts that put no spaces between words count three characters as a token.
+WIDE_TOKEN = 3
+NO_ID = -(1 << 63)
 FIXED_SHARE = 0.4
 PASSAGE = 51
 SAMPLE = 26
 
 _TOKEN_BYTE = np.arange(256) > 32
 _DIGIT = np.array([chr(b).isdigit() and b < 128 for b in range(256)])
+# First bytes of characters from U+3000 to U+DFFF, where those scripts are.
+_WIDE = (np.arange(256) >= 0xE3) & (np.arange(256) <= 0xED)
 _OPEN = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -58,8 +64,15 @@ cast(aggregate(
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """doc_id, text and ``row``, which tells apart texts that have the same doc_id."""
-    return docs.select(F.col("doc_id").cast("long"), "text", _row().alias("row"))
+    """doc_id, text and ``row``, which tells apart texts that have the same doc_id.
+
+    A null doc_id counts as smaller than all others.
+    """
+    return docs.select(_id().alias("doc_id"), "text", _row().alias("row"))
+
+
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
 
 
 def _row() -> Column:
@@ -67,9 +80,9 @@ def _row() -> Column:
 
 
 def recurrence_keys(docs: DataFrame) -> DataFrame:
-    """The template keys of every line of ``docs`` (doc_id, text) with enough tokens.
+    """The template keys of every line of ``docs`` (doc_id, text) that has a token.
 
-    Returns doc_id, row, line (from 0), long (whether the line has fields left open) and
+    Returns doc_id, row, line (from 0), need (how many copies make the line recur) and
     keys. A text's samples for passages have the line -1.
     """
 
@@ -87,7 +100,7 @@ def recurrence_keys(docs: DataFrame) -> DataFrame:
                 yield _lines(ids[first + owner], rows[first + owner], number, *_line_keys(data, np.append(starts, len(data))))
                 yield _samples(ids[first:end], rows[first:end], data, edges)
 
-    return _keyed(docs).mapInArrow(parse, "doc_id long, row long, line int, long boolean, keys array<long>")
+    return _keyed(docs).mapInArrow(parse, "doc_id long, row long, line int, need int, keys array<long>")
 
 
 def _extreme(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -116,13 +129,17 @@ def _samples(ids: np.ndarray, rows: np.ndarray, data: np.ndarray, edges: np.ndar
     )
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[having], pa.int64()), pa.array(rows[having], pa.int64()), pa.array(np.full(len(having), -1), pa.int32()),
-         pa.array(np.ones(len(having), dtype=bool)), lists],
-        ["doc_id", "row", "line", "long", "keys"],
+         pa.array(np.full(len(having), COPIES), pa.int32()), lists],
+        ["doc_id", "row", "line", "need", "keys"],
     )
 
 
-def _line_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens per line and, for each line, its templates' keys; a short line has only the first."""
+def _line_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens and size per line and, for each line, its templates' keys; a line of few tokens has only the first.
+
+    The size is the number of tokens, or what it would be if every few characters of a
+    script without spaces were one.
+    """
     lines = len(edges) - 1
     owner, start, end, token = hashed_words(data, edges, _TOKEN_BYTE)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
@@ -145,42 +162,47 @@ def _line_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndar
     for k in range(STRIDE):
         kept = ~number & ((place < LEADING) | (place % STRIDE == k) | (tokens[owner] < LONG_LINE))
         keys[k] = np.where(np.bincount(owner[kept], minlength=lines) >= FIXED_SHARE * tokens, keys[k], whole)
-    return tokens, np.stack(keys, axis=1).view(np.int64)
+    wide = np.append(0, np.cumsum(_WIDE[data]))
+    size = np.maximum(tokens, (wide[edges[1:]] - wide[edges[:-1]]) // WIDE_TOKEN)
+    return tokens, size, np.stack(keys, axis=1).view(np.int64)
 
 
-def _lines(ids: np.ndarray, rows: np.ndarray, number: np.ndarray, tokens: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    kept = np.flatnonzero(tokens >= SHORT_LINE)
-    long = tokens[kept] >= LONG_LINE
-    sizes = np.where(long, keys.shape[1], 1)
+def _lines(ids: np.ndarray, rows: np.ndarray, number: np.ndarray, tokens: np.ndarray, size: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    kept = np.flatnonzero(tokens > 0)
+    need = np.select([size[kept] >= LONG_LINE, size[kept] >= SHORT_LINE], [COPIES, SHORT_LINE_COPIES], TINY_LINE_COPIES)
+    sizes = np.where(tokens[kept] >= LONG_LINE, keys.shape[1], 1)
     taken = keys[kept][np.arange(keys.shape[1])[None, :] < sizes[:, None]]
     lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(taken, pa.int64()))
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[kept], pa.int64()), pa.array(rows[kept], pa.int64()), pa.array(number[kept], pa.int32()), pa.array(long), lists],
-        ["doc_id", "row", "line", "long", "keys"],
+        [pa.array(ids[kept], pa.int64()), pa.array(rows[kept], pa.int64()), pa.array(number[kept], pa.int32()), pa.array(need, pa.int32()), lists],
+        ["doc_id", "row", "line", "need", "keys"],
     )
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """The lines of ``docs`` (doc_id, text) to drop: row and the array ``lines``.
+    """The lines of ``docs`` (doc_id, text) to drop: row and the arrays ``lines`` and ``tiny``.
 
     A template recurs if two documents have it; one of fewer than eight tokens must
-    also occur five times, as short lines meet by chance. Lines under three tokens never
-    count. The document with the smallest doc_id keeps its lines, the others lose theirs.
+    also occur five times, and one under three twenty times, as short lines meet by
+    chance; those are the ``tiny`` ones. The document with the smallest doc_id keeps its lines, the others lose theirs.
     ``samples`` are the text's samples that another document has as well.
     """
-    keys = stored(recurrence_keys(docs), "line-templates").select("doc_id", "row", "line", "long", F.explode("keys").alias("key"))
+    keys = stored(recurrence_keys(docs), "line-templates").select("doc_id", "row", "line", "need", F.explode("keys").alias("key"))
     recurring = (
-        keys.groupBy("key", "long")
+        keys.groupBy("key", "need")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("copies"))
-        .where((F.col("first") < F.col("last")) & (F.col("long") | (F.col("copies") >= SHORT_LINE_COPIES)))
-        .select("key", "long", "first")
+        .where((F.col("first") < F.col("last")) & (F.col("copies") >= F.col("need")))
+        .select("key", "need", "first")
     )
-    sample = F.col("line") < 0
+    sample, tiny = F.col("line") < 0, F.col("need") == TINY_LINE_COPIES
     return (
-        keys.join(recurring, ["key", "long"])
+        keys.join(recurring, ["key", "need"])
         .where(sample | (F.col("doc_id") > F.col("first")))
         .groupBy("row")
-        .agg(F.collect_set(F.when(~sample, F.col("line"))).alias("lines"), F.collect_set(F.when(sample, F.col("key"))).alias("samples"))
+        .agg(
+            F.collect_set(F.when(~sample & ~tiny, F.col("line"))).alias("lines"), F.collect_set(F.when(tiny, F.col("line"))).alias("tiny"),
+            F.collect_set(F.when(sample, F.col("key"))).alias("samples"),
+        )
     )
 
 
@@ -231,12 +253,19 @@ def recurring_passages(docs: DataFrame) -> DataFrame:
 
 
 def _without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` after the lines in ``gone`` (row, lines) are dropped, with recurring_row and recurring_lines."""
-    gone = gone.select(F.col("row").alias("gone_row"), F.col("lines").alias("recurring_lines"), F.col("samples").alias("recurring_samples"))
+    """``docs`` after the lines in ``gone`` (row, lines) are dropped, with recurring_row and recurring_lines.
+
+    Tiny lines are still there, and ``recurring_tiny`` has what they say.
+    """
+    gone = gone.select(
+        F.col("row").alias("gone_row"), F.col("lines").alias("recurring_lines"), F.col("samples").alias("recurring_samples"),
+        F.col("tiny").alias("recurring_tiny"),
+    )
     # Split before the join: what a join returns is not computed again for each line.
     split = docs.withColumn("recurring_row", _row()).withColumn("text", F.split("text", "\n", -1))
     rows = split.join(gone, F.col("recurring_row") == F.col("gone_row"), "left").drop("gone_row")
     left = F.array_except(F.sequence(F.lit(0), F.size("text") - 1), "recurring_lines")
+    rows = rows.withColumn("recurring_tiny", F.transform("recurring_tiny", lambda i: F.get("text", i)))
     return rows.withColumn("text", F.array_join(
         F.when(F.coalesce(F.size("recurring_lines"), F.lit(0)) == 0, F.col("text")).otherwise(
             F.transform(left, lambda i: F.get("text", i))
@@ -255,14 +284,17 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     gone = stored(recurring_lines(docs), "recurring-lines")
     sampled = _without_lines(docs.select("doc_id", "text"), gone.where(F.size("samples") > 0)).where("recurring_samples is not null")
     passages = recurring_passages(
-        sampled.select(F.col("doc_id").cast("long"), F.col("recurring_row").alias("row"), "text", F.col("recurring_samples").alias("samples"))
+        sampled.select(_id().alias("doc_id"), F.col("recurring_row").alias("row"), "text", F.col("recurring_samples").alias("samples"))
     )
     rows = _without_lines(docs, gone).join(passages.withColumnRenamed("row", "recurring_row"), "recurring_row", "left")
     text = F.when(F.col("recurring_passages").isNull(), F.col("text")).otherwise(F.expr(LEFT_SQL))
+    # Tiny lines go last: they often stand inside a passage, which is found with them.
+    rest = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains("recurring_tiny", x))
+    text = F.when(F.coalesce(F.size("recurring_tiny"), F.lit(0)) == 0, text).otherwise(F.array_join(rest, "\n"))
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     if dropped:
-        many = [F.coalesce(F.size(c), F.lit(0)) for c in ("recurring_lines", "recurring_passages")]
-        columns.append((many[0] + many[1]).alias(dropped))
+        many = [F.coalesce(F.size(c), F.lit(0)) for c in ("recurring_lines", "recurring_tiny", "recurring_passages")]
+        columns.append(sum(many[1:], many[0]).alias(dropped))
     return rows.select(*columns)
 
 

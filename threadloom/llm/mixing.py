@@ -53,16 +53,16 @@ def tempered_weights(docs: DataFrame, power: float = 0.5, period: int = PERIOD)
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, block: int = BLOCK) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, block: int = BLOCK, carried: tuple[str, ...] = ()) -> DataFrame:
     """Place every row of ``docs`` (doc_id, source) in one mixed order.
 
     ``weights`` has source and weight, a whole number of blocks per period; a source
     that it does not name, or gives no positive weight, has weight 1. Its sources and
     those of ``docs`` are few enough for one row. A null source is a source of its own.
-    Returns doc_id, source, weight and position, from 0 without gaps. Equal rows get
-    places of their own.
+    Returns doc_id, source, weight and position, from 0 without gaps, and the columns
+    ``carried``. Equal rows get places of their own.
     """
-    named = docs.select(F.col("doc_id").cast("long"), "source", F.to_json(F.struct("source")).alias("name"))
+    named = docs.select(F.col("doc_id").cast("long"), "source", F.to_json(F.struct("source")).alias("name"), *carried)
     given = weights.groupBy(F.to_json(F.struct("source")).alias("name")).agg(F.max("weight").alias("weight"))
     sources = named.groupBy("name").agg(F.count("*").alias("docs")).join(given, "name", "left").select(
         "name", "docs", F.greatest(F.coalesce("weight", F.lit(1)), F.lit(1)).cast("int").alias("weight")
@@ -96,17 +96,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block: int = BLOCK) -> Data
     # Documents of every source in the slots before, then those before this one in its block.
     before = f"""aggregate(
         zip_with(sources, had, (s, h) -> least(s.docs, {block} * (s.weight * period + h))), 0L, (a, n) -> a + n)"""
-    return placed.selectExpr("doc_id", "source", "weight", f"{before} + rank % {block} as position")
+    return placed.selectExpr("doc_id", "source", "weight", f"{before} + rank % {block} as position", *carried)
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """The rows of ``docs`` sorted by their place in the mix, with the same columns.
 
-    doc_id tells the rows of ``docs`` apart.
+    Rows travel whole instead of being looked up by doc_id, so repeated rows and rows
+    without one stay as they are.
     """
-    places = mix_sources(docs, weights).select(F.col("doc_id").alias("mixed_id"), F.col("position").alias("mixed_place"))
-    rows = docs.alias("docs").join(places, F.col("docs.doc_id") == F.col("mixed_id"))
-    return rows.orderBy("mixed_place").select("docs.*")
+    rows = docs.select("doc_id", "source", F.struct("*").alias("whole_row"))
+    return mix_sources(rows, weights, carried=("whole_row",)).orderBy("position").select("whole_row.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -271,9 +271,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, word
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate class."""
-    kept = near_duplicate_classes(docs.select("doc_id", "text")).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each near-duplicate class: one with its smallest doc_id.
+
+    Of rows that share this doc_id any one stays. A row without doc_id is told apart from
+    others by its text, and stays only if no row with a doc_id is in its class or the
+    hash of its text is the smallest.
+    """
+    # Below all given ids, so that a text of its own never takes another's place.
+    own = F.coalesce(F.col("doc_id").cast("long"), -(F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))) - (1 << 62))
+    keyed = docs.select(own.alias("kept_id"), F.struct("*").alias("row"))
+    kept = near_duplicate_classes(keyed.select(F.col("kept_id").alias("doc_id"), "row.text"))
+    kept = kept.where("doc_id = class_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return keyed.join(kept, "kept_id", "left_semi").dropDuplicates(["kept_id"]).select("row.*")
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
