@@ -90,3 +90,10 @@ def test_as_few_bins_as_possible():
             assert all(sum(f) <= capacity for f, _ in plan)
             assert sum((Counter(f * t) for f, t in plan), Counter()) == Counter(sizes)
             assert sum(t for _, t in plan) == _fewest(sizes, capacity)
+
+
+def test_special_tokens_in_a_text_keep_their_ids():
+    text = "one<|endoftext|> two <|endoftext|>\n<|endof"
+    want = Tokenizer.from_file(vocabulary_file()).encode(text, add_special_tokens=False).ids
+    got = load_encoding(vocabulary_file()).encode(text, allowed_special="all")
+    assert got == want and 50256 in got

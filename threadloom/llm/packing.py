@@ -36,16 +36,17 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file, with the same ids.
 
     The file writes each byte as one visible character: printable bytes as themselves,
-    the others as characters from 256 on, in order.
+    the others as characters from 256 on, in order. Added tokens keep their ids where
+    they stand in a text.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain}
     letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -61,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
         for batch in batches:
             out: list[tuple[int, int, int, int, int]] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):
