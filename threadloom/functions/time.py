@@ -44,8 +44,3 @@ def midnight_epoch(day: Column, tz: str = "UTC") -> Column:
             F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit(tz)
         )
     )
-
-
-def hour_bucket(epoch: Column) -> Column:
-    """Hour number since the epoch, used to spread time orderings over many tasks."""
-    return F.floor(epoch.cast("double") / F.lit(3600)).cast("long")

@@ -29,11 +29,6 @@ def select_fields(posts: DataFrame, requested: list[str], keep: list[str] = ("id
     return posts.select(*keep, *fields)
 
 
-def name_of(col: Column, field: str) -> Column:
-    """The plain name of a value that may be a string or an object with a name field."""
-    return col
-
-
 def flatten_names(posts: DataFrame) -> DataFrame:
     """Replace nested author and community objects by their plain names."""
     dtype = dict(posts.dtypes)
