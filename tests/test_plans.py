@@ -4,6 +4,7 @@ import re
 
 from threadloom.plans import activity, backfill, messages, scans
 from threadloom.sources.tables import read_comments, read_current_posts
+from threadloom.streaming import live
 
 
 def _scans(df):
@@ -41,3 +42,18 @@ def test_backfill_comment_filters_reach_the_scan(spark, sf_dir):
 def test_topic_subscription_is_pushed(spark, sf_dir):
     (line,) = _scans(messages.read_topic(spark, sf_dir))
     assert "PushedFilters: [In(topic" in line
+
+
+def test_live_joins_leave_the_comments_where_they_are(spark, sf_dir, tmp_path):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with live.by_thread(live.top_level_comments(spark, sf_dir), str(tmp_path)) as comments:
+            posts = read_current_posts(spark, sf_dir).select("id", "forum", "title", "created_utc", "num_comments")
+            planned = live.live_rows(posts, comments)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    scan = next(i for i, line in enumerate(planned) if "bucketed_" in line)
+    join = next(i for i, line in enumerate(planned) if "SortMergeJoin" in line)
+    # The comments are the join's first side: nothing between the two moves them.
+    assert join < scan and not any("Exchange" in line for line in planned[join:scan])

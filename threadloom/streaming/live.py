@@ -11,11 +11,13 @@ State is kept small on purpose: post de-duplication keys on the post id only for
 two followed communities, stream-to-stream joins and windowed counts carry
 watermarks so their state is evicted, and running totals keep one row per community.
 The comment side of stream-to-table joins is prepared once per run: filtered in the
-scan (kind, top level), projected to the columns used, de-duplicated and written to
-the run folder, so micro-batches never re-shuffle the comment table.
+scan (kind, top level), projected to the columns used, de-duplicated and stored in
+buckets by thread, so micro-batches shuffle their posts but never the comments.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,6 +27,7 @@ from threadloom.operators.filters import LIVE_COMMUNITIES, community_is
 from threadloom.operators.records import live_comment_row, prefixed
 from threadloom.session import TUNING, run_folder
 from threadloom.operators.dedup import unique_comments
+from threadloom.sources.bucketed import bucketed
 from threadloom.sources.tables import read_comments, stream_table
 from threadloom.sources.versioned import merge_latest
 from threadloom.streaming.runner import drain, drain_counting_late
@@ -33,6 +36,8 @@ from threadloom.streaming.runner import drain, drain_counting_late
 LATE_DELAY = "1 hour"
 # Width of the follow horizon in seconds: comments up to this long after their post.
 FOLLOW_HORIZON_S = 3600
+# Parts that each thread's stored comments are cut into.
+THREAD_PARTS = 16
 LIVE_ROW_COLUMNS = [
     "forum", "title", "post_created_utc", "num_comments", "comment_author", "created_utc",
     "upvotes", "comment_body", "comment_id",
@@ -56,33 +61,37 @@ def followed_posts(posts: DataFrame, communities: list[str] = LIVE_COMMUNITIES)
     return posts.where(community_is(F.col("forum"), communities)).dropDuplicates(["id"])
 
 
-def comment_snapshot(spark: SparkSession, folder: str, run: str, keep, columns: list[str]) -> DataFrame:
-    """The comments a stream joins against, prepared once per run.
+def table_comments(spark: SparkSession, folder: str, keep: Column, columns: list[str]) -> DataFrame:
+    """The comments a stream joins against, each id once.
 
     Copies of a comment id are identical, so the row filter runs before they collapse
-    and reaches the scan; the filtered, projected, de-duplicated rows are written to
-    the run folder, and every micro-batch joins against that snapshot instead of
-    re-reading and re-shuffling the whole comment table.
+    and reaches the scan.
     """
-    path = f"{run}/comments"
-    unique_comments(read_comments(spark, folder).where(keep).select(*columns)).write.mode(
-        "overwrite"
-    ).parquet(path)
-    return spark.read.parquet(path)
+    return unique_comments(read_comments(spark, folder).where(keep).select(*columns))
 
 
-def top_level_snapshot(spark: SparkSession, folder: str, run: str) -> DataFrame:
+def top_level_comments(spark: SparkSession, folder: str) -> DataFrame:
     keep = F.col("parent_id").isNull() & (F.col("kind") == "comment")
-    return comment_snapshot(
-        spark, folder, run, keep, ["id", "link_id", "author", "created_utc", "score", "body"]
-    )
+    return table_comments(spark, folder, keep, ["id", "link_id", "author", "created_utc", "score", "body"])
+
+
+def by_thread(comments: DataFrame, run: str) -> AbstractContextManager[DataFrame]:
+    """``comments`` bucketed by thread; each thread is cut into ``THREAD_PARTS`` parts, so
+    that a thread with a large share of all comments spreads over many tasks."""
+    part = F.pmod(F.xxhash64("id"), F.lit(THREAD_PARTS)).cast("int")
+    return bucketed(comments.withColumn("part", part), f"{run}/comments", ["link_id", "part"])
+
+
+def with_comments(posts: DataFrame, comments: DataFrame, post_id: str) -> DataFrame:
+    """Each of ``posts`` joined to its rows of a table stored by ``by_thread``."""
+    parts = posts.withColumn("post_part", F.explode(F.sequence(F.lit(0), F.lit(THREAD_PARTS - 1))))
+    return comments.join(parts, (F.col("link_id") == F.col(post_id)) & (F.col("part") == F.col("post_part")))
 
 
 def live_rows(posts: DataFrame, top: DataFrame) -> DataFrame:
     """Live rows: each post joined to its top-level comments (stream-to-table join)."""
     return live_comment_row(
-        top.join(prefixed(posts.select("id", "forum", "title", "created_utc", "num_comments")),
-                 F.col("link_id") == F.col("p_id"), "inner")
+        with_comments(prefixed(posts.select("id", "forum", "title", "created_utc", "num_comments")), top, "p_id")
     )
 
 
@@ -98,8 +107,6 @@ def follow_live(spark: SparkSession, folder: str, run: str) -> DataFrame:
     to folders named by the batch id. Calling again with the same ``run`` resumes from
     the checkpoint and lands only posts that arrived since.
     """
-    rows = live_rows(followed_posts(posts_stream(spark, folder)), top_level_snapshot(spark, folder, run))
-
     def write(batch: DataFrame, batch_id: int) -> None:
         # A retried batch overwrites its own folders; the text lines are rendered from
         # the stored rows, so the join runs once per batch.
@@ -110,27 +117,28 @@ def follow_live(spark: SparkSession, folder: str, run: str) -> DataFrame:
         line = escape_line(comment_line(F.col("forum"), F.col("comment_author"), F.col("comment_body")))
         stored.select(line.alias("value")).write.mode("overwrite").text(f"{run}/text/batch={batch_id}")
 
-    drain(rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/checkpoint"))
+    with by_thread(top_level_comments(spark, folder), run) as comments:
+        rows = live_rows(followed_posts(posts_stream(spark, folder)), comments)
+        drain(rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/rows").select(*LIVE_ROW_COLUMNS)
 
 
 def expand_live_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Every arriving post joined to all its comments in the table, at any depth."""
     run = run_folder(spark, "expand-live-posts")
-    posts = posts_stream(spark, folder).select("id").dropDuplicates(["id"])
-    comments = comment_snapshot(
-        spark, folder, run, F.col("kind") == "comment",
-        ["id", "link_id", "created_utc", "score", "author", "body"],
-    ).select(
-        F.col("link_id").alias("post_id"), F.col("id").alias("comment_id"), "created_utc", "score",
-        "author", "body",
-    )
-    pairs = comments.join(posts.withColumnRenamed("id", "post_id"), "post_id", "inner")
-    drain(
-        pairs.writeStream.format("parquet")
-        .option("path", f"{run}/table")
-        .option("checkpointLocation", f"{run}/checkpoint")
+    posts = posts_stream(spark, folder).select(F.col("id").alias("post_id")).dropDuplicates(["post_id"])
+    table = table_comments(
+        spark, folder, F.col("kind") == "comment", ["id", "link_id", "created_utc", "score", "author", "body"]
     )
+    with by_thread(table, run) as comments:
+        pairs = with_comments(posts, comments, "post_id").select(
+            "post_id", F.col("id").alias("comment_id"), "created_utc", "score", "author", "body"
+        )
+        drain(
+            pairs.writeStream.format("parquet")
+            .option("path", f"{run}/table")
+            .option("checkpointLocation", f"{run}/checkpoint")
+        )
     return spark.read.parquet(f"{run}/table").select(
         "post_id", "comment_id", "created_utc", "score", "author", "body"
     )
@@ -264,32 +272,29 @@ def hourly_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
 def live_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-community totals of live rows and of posts with at least one.
 
-    The comment table is first reduced to one count per post (top-level comments);
-    the followed posts stream joins those counts, so the running aggregate keeps one
-    state row per community.
+    The comment table is first reduced to one count per post (top-level comments), stored
+    in buckets; the followed posts stream joins those counts, so the running aggregate
+    keeps one state row per community.
     """
     run = run_folder(spark, "live-counts")
-    per_post = (
-        top_level_snapshot(spark, folder, run)
-        .groupBy("link_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    totals = (
-        followed_posts(posts_stream(spark, folder))
-        .join(per_post, F.col("id") == F.col("link_id"), "inner")
-        .groupBy(F.lower("forum").alias("community"))
-        .agg(F.sum("rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_posts"))
-    )
+    per_post = top_level_comments(spark, folder).groupBy("link_id").agg(F.count(F.lit(1)).alias("rows"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, f"{run}/table", batch.withColumn("batch_id", F.lit(batch_id)),
                      ["community"], ["batch_id"])
 
-    drain(
-        totals.writeStream.outputMode("update").foreachBatch(merge).option(
-            "checkpointLocation", f"{run}/checkpoint"
+    with bucketed(per_post, f"{run}/comments", ["link_id"]) as counts:
+        totals = (
+            followed_posts(posts_stream(spark, folder))
+            .join(counts, F.col("id") == F.col("link_id"), "inner")
+            .groupBy(F.lower("forum").alias("community"))
+            .agg(F.sum("rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_posts"))
+        )
+        drain(
+            totals.writeStream.outputMode("update").foreachBatch(merge).option(
+                "checkpointLocation", f"{run}/checkpoint"
+            )
         )
-    )
     return _newest(spark, f"{run}/table").select("community", "n_rows", "n_posts")
 
 
