@@ -209,14 +209,24 @@ def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame | None, similarit
         labels,
     )
     early = stored(early.select("node", "component", "size", "rest", "shingle"), "rare-shingles")
-    mixed = early.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    early = early.join(mixed.select("shingle"), "shingle", "left_semi")
-    left, right = early.alias("x"), early.alias("y")
+    # Members of a shingle's largest component are compared with those outside it only, so a
+    # large class costs its size times the number of texts beside it, not its size squared.
+    largest = (
+        early.groupBy("shingle", "component").agg(F.count("*").alias("many"))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("many", "component")).alias("largest"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    # Stored, so that the join below may split the rows of a frequent shingle.
+    early = stored(
+        early.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop("largest", "components"),
+        "mixed-shingles",
+    )
+    left, right = early.where("outside").alias("x"), early.alias("y")
     least = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-6
     return (
-        left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+        left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & (~F.col("y.outside") | (F.col("x.node") < F.col("y.node")))
                   & (F.col("x.component") != F.col("y.component")) & (F.least("x.rest", "y.rest") >= least))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     )
 
 
