@@ -9,6 +9,7 @@ from text_tables import table  # a fixture
 
 from threadloom.llm import language, text_quality as quality
 from threadloom.llm.convnet import cut_windows
+from threadloom.llm.samples import labelled_windows
 from threadloom.llm.tables import read
 
 
@@ -85,3 +86,10 @@ def test_odd_tables(spark):
     count = read(spark, folder, "documents").count()
     assert quality.document_quality(spark, folder).count() == count
     assert language.document_language(spark, folder).count() == count
+
+
+def test_training_windows_do_not_depend_on_partitions(spark, sf_dir):
+    rows = language.training_rows(read(spark, sf_dir, "documents"))
+    first, second = (labelled_windows(rows.repartition(n, "text"), 64, 100, 2) for n in (3, 11))
+    assert len(first[1]) <= 200
+    assert all((a == b).all() for a, b in zip(first, second))

@@ -12,10 +12,11 @@ def labelled_windows(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Byte windows of at most ``max_texts`` rows of (doc_id, text, label), and their labels.
 
-    Rows are chosen, and windows placed in each text, by a hash of the id. What reaches
+    Rows are chosen, and windows placed in each text, by a hash of the id, so the same rows
+    give the same windows however they are partitioned. What reaches
     the driver is at most ``max_texts * windows_per_text`` pieces of ``window`` characters.
     """
-    # A share of the rows rather than a sort, so that a task sends only what is kept.
+    # Little more than the share that is kept gets as far as the sort.
     share = min(1.0, max_texts / max(1, labelled.where(F.col("label").isNotNull()).count()))
     places = F.transform(
         F.sequence(F.lit(1), F.lit(windows_per_text)),
@@ -28,10 +29,10 @@ def labelled_windows(
     chosen = (
         labelled.where(F.col("label").isNotNull() & (F.length("text") > 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1))
         .select(F.xxhash64("doc_id").alias("place"), "label", places.alias("pieces"))
+        .orderBy("place", "label", "pieces")
         .limit(max_texts)
         .collect()
     )
-    chosen.sort(key=lambda row: (row.place, str(row.label), row.pieces))
     pieces = [p.encode()[:window] for row in chosen for p in row.pieces]
     labels = np.array([row.label for row in chosen for _ in row.pieces])
     return cut_windows(pieces, window, 0)[0], labels
