@@ -5,8 +5,6 @@ files). Streams read the same location through the file source; when the table i
 single file, the stream watches its folder with a glob filter on the file name.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.schemas import TABLES
@@ -41,6 +39,13 @@ def read_communities(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "communities")
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in whatever store Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.exists(place) and store.getFileStatus(place).isFile()
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -50,7 +55,7 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A single-file table: watch its folder, matching only this file name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(
             folder.rstrip("/")
