@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 from local_tables import data_root
+from pyspark.sql import functions as F
 from text_tables import table  # a fixture
 from tokenizers import Tokenizer
 
-from threadloom.llm.packing import complete_bins, load_encoding, pack, packed_documents, vocabulary_file
+from threadloom.llm.packing import complete_bins, load_encoding, pack, pack_in_order, packed_documents, vocabulary_file
 from threadloom.llm.tables import read
 
 
@@ -97,3 +98,24 @@ def test_special_tokens_in_a_text_keep_their_ids():
     want = Tokenizer.from_file(vocabulary_file()).encode(text, add_special_tokens=False).ids
     got = load_encoding(vocabulary_file()).encode(text, allowed_special="all")
     assert got == want and 50256 in got
+
+
+def test_sequences_follow_the_order_of_the_documents(spark, tmp_path):
+    docs = spark.range(600).select(
+        ((F.col("id") * 7) % 600).alias("doc_id"), F.concat_ws(" ", F.array_repeat(F.lit("word"), (F.col("id") % 9).cast("int"))).alias("text")
+    )
+    docs.orderBy(F.desc("doc_id")).write.parquet(f"{tmp_path}/sorted")
+    for ordered in (spark.read.parquet(f"{tmp_path}/sorted"), docs.orderBy(F.desc("doc_id"))):
+        rows = pack_in_order(ordered, vocabulary_file(), capacity=16, window=100).collect()
+        texts = {r.doc_id: r.text for r in docs.collect()}
+        assert len(rows) == len(texts)
+        sequences = defaultdict(list)
+        for r in rows:
+            sequences[r.sequence_id].append(r)
+        for held in sequences.values():
+            held.sort(key=lambda r: r.offset)
+            assert [r.offset for r in held] == [sum(x.length for x in held[:i]) for i in range(len(held))]
+            assert sum(r.length for r in held) <= 16
+            assert len({(599 - r.doc_id) // 100 for r in held}) == 1
+        firsts = [max(r.doc_id for r in sequences[i]) for i in sorted(sequences)]
+        assert firsts == sorted(firsts, reverse=True)

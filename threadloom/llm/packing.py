@@ -7,6 +7,9 @@ fill its sequence, and branches over them; a branch ends when its waste rules ou
 beating the best packing so far, which starts as the best-fit one. The result is a list
 of fillings with repeat counts; documents are then matched to it by their rank among
 those of their length.
+
+Documents that come in a chosen order are packed window by window instead, so that the
+sequences, read by their ids, keep it.
 """
 
 import json
@@ -21,10 +24,13 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.llm.tables import ranked_within, read, stored
+from threadloom.llm.tables import ranked_within, read, stored, with_place
+from threadloom.operators.ordinal import global_ordinal
 
 CAPACITY = 1024
 END_ID = 2
+# Consecutive pieces that are packed together where their order counts.
+WINDOW = 16_384
 
 # How the vocabulary's byte-level tokenizer splits text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,10 +55,13 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), end each with ``end_id`` and cut the long ones.
 
-    Returns doc_id, piece, start, length and ids_crc32. A null text counts as empty.
+    Returns doc_id, piece, start, length, ids_crc32 and the columns ``carried``, which hold
+    whole numbers. A null text counts as empty.
     All pieces of a cut document are full but the first. ``tokenizer`` is a file that
     every executor can open.
     """
@@ -61,20 +70,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
         encoding = load_encoding(tokenizer)
         for batch in batches:
             out: list[tuple[int, int, int, int, int]] = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):
-                    out.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-            columns = list(zip(*out)) or [()] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                    out.append((row, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+            rows, *columns = list(zip(*out)) or [()] * 5
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            own = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", *carried)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
+                [own[0], *[pa.array(c, t) for c, t in zip(columns, types)], *own[1:]],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *carried],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return docs.select(F.col("doc_id").cast("long"), "text", *[F.col(c).cast("long") for c in carried]).mapInArrow(
+        cut, ", ".join(["doc_id long, piece int, start long, length long, ids_crc32 long", *[f"{c} long" for c in carried]])
     )
 
 
@@ -226,6 +237,41 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
     return place(pieces, complete_bins(counts, capacity), int(counts.max()))
 
 
+def pack_in_order(
+    docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, window: int = WINDOW
+) -> DataFrame:
+    """Like ``pack``, but sequences follow the order of ``docs``, sorted before or when written.
+
+    Every ``window`` consecutive pieces fill sequences of their own, which costs at most a
+    part-filled sequence or so each. Sequences are numbered by their earliest piece.
+    """
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("turn", ignore_index=True)
+        lengths = rows["length"].to_numpy()
+        counts = np.bincount(lengths, minlength=capacity + 1)
+        by_length, next_of = np.argsort(lengths, kind="stable"), np.cumsum(counts) - counts
+        sequence, offsets, base = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), 0
+        for filling, times in complete_bins(counts, capacity, max_nodes=300):
+            offset = 0
+            for length in filling:
+                taken = by_length[next_of[length] : next_of[length] + times]
+                sequence[taken], offsets[taken] = base + np.arange(times), offset
+                next_of[length] += times
+                offset += length
+            base += times
+        earliest = np.unique(sequence, return_index=True)[1]
+        number = np.argsort(np.argsort(earliest))
+        rows["sequence_id"], rows["offset"] = rows["window"] * window + number[sequence], offsets
+        return rows.drop(columns=["turn", "window", "place"])
+
+    pieces = stored(token_pieces(with_place(docs), tokenizer, capacity, end_id, ("place",)), "token-pieces")
+    turns = global_ordinal(pieces, ["place", "piece"], "turn").withColumn("window", F.expr(f"(turn - 1) div {window}"))
+    return turns.groupBy("window").applyInPandas(
+        fill, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    )
+
+
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that the variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
