@@ -3,9 +3,11 @@
 import random
 
 from compare import assert_same, duck_rows, spark_rows
+from scratch import scratch_bytes
 
 from threadloom.operators.components import smallest_connected
 from threadloom.plans import accounts
+from threadloom.session import materialize
 
 SCHEMA = "id string, link_id string, kind string, author string, created_utc long"
 
@@ -52,3 +54,18 @@ def test_components_of_chains_and_clumps(spark):
     joined = {x for a, b in links if a != b for x in (a, b)}
     assert sorted((r.node, r.smallest) for r in got) == sorted((x, top(x)) for x in joined)
     assert smallest_connected(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_scratch_files_follow_the_meetings_not_the_visits_of_every_pair(spark):
+    # Made-up accounts that are all in the same threads within minutes: 11,175 pairs, 60 threads.
+    rows = [(f"c{t}_{a}", f"t{t}", "comment", f"u{a:03}", 1_000 + a) for t in range(60) for a in range(150)]
+    made = materialize(spark.createDataFrame(rows, SCHEMA))
+    before = scratch_bytes(spark)
+    # Larger tables are not broadcast either.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = accounts.coordinated_accounts(made)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert scratch_bytes(spark) - before < 8_000_000
+    assert got.count() == 150 * 149 // 2 and {(r.n_together, r.n_a, r.n_b, r.ring) for r in got.collect()} == {(60, 60, 60, "u000")}

@@ -1,8 +1,9 @@
 """Coordinated accounts: who keeps turning up together within minutes, and in which rings.
 
-Two accounts that share k threads also share one outside the k - 1 most crowded threads of
-either, since threads are ranked alike for all. Pairs are therefore looked for only in the
-other threads, which spares the largest ones, and then counted over all threads.
+Meetings grow with the square of a thread's size, so each account spares its most crowded
+threads. Two accounts that meet in k threads meet in all but a few of them outside the threads
+that both spare. Those meetings are counted first; the spared threads are looked at only for
+the pairs that remain.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadloom.operators.components import smallest_connected
 from threadloom.operators.dedup import unique_comments
+from threadloom.operators.ordinal import global_ordinal
 from threadloom.plans.influence import NOBODY
 from threadloom.session import materialize
 from threadloom.sources.tables import read_comments
@@ -19,9 +21,9 @@ TOGETHER_S = 300
 
 
 def _near(visits: DataFrame, name: str) -> DataFrame:
-    """``visits`` under the account name ``name``, once per slot in which others may meet it."""
+    """``visits`` under the account number ``name``, once per slot in which others may meet it."""
     return visits.select(
-        F.col("author").alias(name), "link_id", F.explode(F.array(*[F.col("slot") + i for i in (-1, 0, 1)])).alias("slot"),
+        F.col("who").alias(name), "link_id", F.explode(F.array(*[F.col("slot") + i for i in (-1, 0, 1)])).alias("slot"),
         F.col("first").alias("near_first"), F.col("last").alias("near_last"),
     )
 
@@ -42,35 +44,52 @@ def coordinated_accounts(comments: DataFrame, min_threads: int = 3, within: int
         said.groupBy("link_id", "author", F.floor(F.col("created_utc") / within).alias("slot"))
         .agg(F.min("created_utc").alias("first"), F.max("created_utc").alias("last"))
     )
-    threads = visits.select("link_id", "author").distinct()
-    active = materialize(threads.groupBy("author").agg(F.count("*").alias("n")).where(F.col("n") >= min_threads))
+    threads = visits.groupBy("link_id", "author").agg(F.count("*").alias("slots"))
+    active = threads.groupBy("author").agg(F.count("*").alias("n"), F.sum("slots").alias("slots")).where(F.col("n") >= min_threads)
+    # Numbers take less room than names. The less active account of a pair has the lower one and leads.
+    active = materialize(
+        global_ordinal(active, ["slots", "author"], "who").select("author", "n", F.col("who").cast("int").alias("who"))
+    )
+    n_spared = max(min_threads - 2, 0)
     crowds = threads.groupBy("link_id").agg(F.count("*").alias("crowd"))
     most_crowded = Window.partitionBy("author").orderBy(F.desc("crowd"), "link_id")
-    spared = (
-        threads.join(crowds, "link_id").withColumn("rank", F.row_number().over(most_crowded))
-        .where(F.col("rank") < min_threads).select("link_id", "author")
+    ranked = threads.join(crowds, "link_id").withColumn("spared", F.row_number().over(most_crowded) <= n_spared)
+    visits = materialize(
+        visits.join(ranked.where("spared").select("link_id", "author", "spared"), ["link_id", "author"], "left")
+        .join(active.select("author", "who"), "author")
+        .select("who", "link_id", "slot", "first", "last", F.coalesce("spared", F.lit(False)).alias("spared"))
     )
-    visits = visits.join(active, "author", "left_semi")
-    searched = materialize(visits.join(spared, ["link_id", "author"], "left_anti"))
     in_reach = (F.col("first") - F.col("near_last") <= within) & (F.col("near_first") - F.col("last") <= within)
-    found = (
-        _near(searched, "account_a").join(searched.withColumnRenamed("author", "account_b"), ["link_id", "slot"])
-        .where((F.col("account_a") < F.col("account_b")) & in_reach).select("account_a", "account_b").distinct()
-        .join(active.select(F.col("author").alias("account_a"), F.col("n").alias("n_a")), "account_a")
-        .join(active.select(F.col("author").alias("account_b"), F.col("n").alias("n_b")), "account_b")
+    # All that a leader meets in a slot travels as one row.
+    met = (
+        _near(visits.where("not spared"), "near").join(visits, ["link_id", "slot"])
+        .where((F.col("spared") | (F.col("near") < F.col("who"))) & in_reach)
+        .groupBy("link_id", "slot", F.least("near", "who").alias("leader"))
+        .agg(F.collect_set(F.greatest("near", "who")).alias("others"))
     )
-    # The less active account of a pair leads, so a busy one is not read once per partner.
-    a_leads = F.col("n_a") <= F.col("n_b")
-    led = found.withColumn("leader", F.when(a_leads, F.col("account_a")).otherwise(F.col("account_b"))).withColumn(
-        "other", F.when(a_leads, F.col("account_b")).otherwise(F.col("account_a"))
+    tasks = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = materialize(
+        met.repartition(tasks, "leader").select("leader", "link_id", F.explode("others").alias("other")).distinct()
+        .groupBy("leader", "other").agg(F.count("*").alias("n_together"))
+        .where(F.col("n_together") >= min_threads - n_spared)
     )
-    pairs = materialize(
-        led.join(_near(visits, "leader"), "leader")
-        .join(visits.withColumnRenamed("author", "other"), ["other", "link_id", "slot"]).where(in_reach)
-        .select("account_a", "account_b", "n_a", "n_b", "link_id").distinct()
-        .groupBy("account_a", "account_b", "n_a", "n_b").agg(F.count("*").alias("n_together"))
+    spared = visits.where("spared").drop("spared")
+    met_there = (
+        found.select("leader", "other").join(spared.withColumnRenamed("who", "leader"), "leader")
+        .join(_near(spared, "other"), ["other", "link_id", "slot"]).where(in_reach)
+        .select("leader", "other", "link_id").distinct().select("leader", "other", F.lit(1).cast("long").alias("n_together"))
+    )
+    together = (
+        found.unionByName(met_there).groupBy("leader", "other").agg(F.sum("n_together").alias("n_together"))
         .where(F.col("n_together") >= min_threads)
     )
+    names = [active.select(F.col("who").alias(side), F.struct("author", "n").alias(f"{side}_account")) for side in ("leader", "other")]
+    a, b = F.least("leader_account", "other_account"), F.greatest("leader_account", "other_account")
+    pairs = materialize(
+        together.join(names[0], "leader").join(names[1], "other").select(
+            a["author"].alias("account_a"), b["author"].alias("account_b"), a["n"].alias("n_a"), b["n"].alias("n_b"), "n_together"
+        )
+    )
     close = (2 * F.col("n_together") >= F.col("n_a")) & (2 * F.col("n_together") >= F.col("n_b"))
     rings = smallest_connected(pairs.where(close).select(F.col("account_a").alias("a"), F.col("account_b").alias("b")))
     return pairs.join(rings.withColumnRenamed("node", "account_a"), "account_a", "left").select(
