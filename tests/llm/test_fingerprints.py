@@ -5,9 +5,10 @@ import re
 
 import pytest
 from local_tables import data_root
+from pyspark.sql import functions as F
 from text_tables import table, words  # fixtures
 
-from threadloom.llm.fingerprints import document_fingerprints, fingerprint_edits
+from threadloom.llm.fingerprints import RANGE_ROWS, document_fingerprints, fingerprint_edits, next_in_order
 from threadloom.llm.tables import read
 
 
@@ -55,3 +56,18 @@ def test_odd_texts(table, words):
 def test_odd_table(spark):
     docs = read(spark, f"{data_root()}/odd", "documents")
     assert document_fingerprints(spark, f"{data_root()}/odd").count() == docs.count()
+
+
+def test_tasks_hold_few_rows_however_many_there_are(spark):
+    docs = spark.range(20 * RANGE_ROWS).select((F.col("id") * 3).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    rows = next_in_order(docs)
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1.5 * RANGE_ROWS
+    last = 20 * RANGE_ROWS - 1
+    follows = F.concat(F.lit("text "), F.when(F.col("doc_id") == 0, last).otherwise((F.col("doc_id") / 3 - 1).cast("long")))
+    assert rows.where(F.col("next_text") == follows).count() == last + 1
+
+
+def test_repeated_and_missing_ids(table):
+    docs = table([(7, "a\nb", 1), (7, "a\nb", 1), (7, "c", 1), (None, "d", 1), (None, None, 1), (2, "e", 1)], "doc_id long, text string, n_chars int")
+    rows = fingerprint_edits(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == [(0, 0), (0, 1), (2, 1), (7, 1), (7, 3), (7, 3)]
