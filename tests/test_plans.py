@@ -2,8 +2,9 @@
 
 import re
 
+from threadloom.operators.threads import attach_transcript
 from threadloom.plans import activity, backfill, messages, scans
-from threadloom.sources.tables import read_comments, read_current_posts
+from threadloom.sources.tables import read_comments, read_current_posts, read_unique_comments
 from threadloom.streaming import live
 
 
@@ -57,3 +58,27 @@ def test_live_joins_leave_the_comments_where_they_are(spark, sf_dir, tmp_path):
     join = next(i for i, line in enumerate(planned) if "SortMergeJoin" in line)
     # The comments are the join's first side: nothing between the two moves them.
     assert join < scan and not any("Exchange" in line for line in planned[join:scan])
+
+
+def _above(plan, line):
+    """The operators above a line of a plan, from the nearest one up."""
+    depth = len(plan[line])
+    for text in reversed(plan[: line + 1]):
+        branch = re.match(r"[ :]*[+:]- ", text)
+        if branch and branch.end() < depth:
+            depth = branch.end()
+            yield text
+
+
+def test_transcripts_move_comment_text_once_before_it_is_joined(spark, sf_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = attach_transcript(read_current_posts(spark, sf_dir).select("id"), read_unique_comments(spark, sf_dir))
+        plan = texts._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    (scan,) = (i for i, line in enumerate(plan) if "FileScan parquet" in line and "body" in _columns(line))
+    above = list(_above(plan, scan))
+    collected = next(i for i, line in enumerate(above) if "collect_list" in line)
+    assert sum("Exchange" in line for line in above[:collected]) == 1
