@@ -73,6 +73,31 @@ def test_trending_words_match_reference(spark, folder):
     assert_same(trends.trending_words_job(spark, folder), folder, trends.TRENDING_WORDS_SQL)
 
 
+def test_words_are_taken_from_texts_once(spark, small_dir):
+    plan = trends.trending_words_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate explode") == 1
+
+
+def test_trending_words_of_repeated_and_incomplete_comments(spark):
+    day, monday = 86_400, 4 * 86_400  # 5 January 1970 was a Monday
+    # Comments made up for this test.
+    rows = [
+        ("a", "p", monday, "Red red fox"), ("a", "p", monday, "Red red fox"), (None, "p", monday + day, "red"),
+        ("", "p", monday, ""), ("b", "p", monday + 7 * day, "fox fox"), ("c", "p", monday + 21 * day, "fox"),
+        ("d", None, monday, "red"), ("e", "gone", monday, "red"), ("f", "p", None, "red"), ("g", "p", monday, None),
+        ("h", "unnamed", monday, "red"),
+    ]
+    comments = spark.createDataFrame(rows, "id string, link_id string, created_utc long, body string").selectExpr(
+        "*", "'comment' AS kind", "CAST(NULL AS string) AS author"
+    )
+    posts = spark.createDataFrame([("p", "Cats"), ("unnamed", None)], "id string, forum string")
+    found = [(str(r.week), r.rank, r.word, r.n, r.share, r.rise) for r in trends.trending_words(posts, comments).collect()]
+    assert sorted(found) == [
+        ("1970-01-05", 1, "red", 2, 2 / 3, 2 / 3), ("1970-01-05", 2, "fox", 1, 1 / 3, 1 / 3),
+        ("1970-01-12", 1, "fox", 1, 1.0, 1 - 1 / 3), ("1970-01-26", 1, "fox", 1, 1.0, 1.0),
+    ]
+
+
 def _forecast(posts, comments):
     return forecast.forecast(forecast.thread_features(posts, comments))
 
